@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified_path(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -29,9 +29,9 @@ def write_snapshot(df: DataFrame, path: str, files: int | None = None) -> None:
     is refused before anything is deleted.
     """
     spark = df.sparkSession
-    target = _qualified(spark, path)
+    target = qualified_path(spark, path)
     for f in df.inputFiles():
-        if _inside(_qualified(spark, f), target):
+        if _inside(qualified_path(spark, f), target):
             raise ValueError(f"refusing to overwrite {path}: the snapshot reads from it")
     out = df if files is None else df.repartition(files)
     out.write.mode("overwrite").parquet(path)
