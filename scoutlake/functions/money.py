@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MONEY_CHARS = "$,."
 
 _DIGITS = r"^[0-9]+$"
+# Digits with an optional decimal point, for when the point is kept.
+_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 _PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -27,14 +29,14 @@ def strip_chars(c: Column | str, chars: str = MONEY_CHARS) -> Column:
     return F.translate(_col(c), chars, "")
 
 
-def _checked_amount(digits: Column, number: Column, original: Column, on_error: str) -> Column:
+def _checked_amount(digits: Column, number: Column, original: Column, on_error: str, pattern: str = _DIGITS) -> Column:
     if on_error == "null":
-        return F.when(digits.rlike(_DIGITS), number)
+        return F.when(digits.rlike(pattern), number)
     if on_error != "error":
         raise ValueError(f"on_error must be 'error' or 'null', not {on_error!r}")
     return (
         F.when(original.isNull(), F.lit(None).cast("double"))
-        .when(digits.rlike(_DIGITS), number)
+        .when(digits.rlike(pattern), number)
         .otherwise(F.raise_error(F.concat(F.lit("unreadable market value: "), original)).cast("double"))
     )
 
@@ -47,7 +49,8 @@ def parse_money(c: Column | str, chars: str = MONEY_CHARS, on_error: str = "erro
     """
     original = _col(c)
     digits = strip_chars(original, chars)
-    return _checked_amount(digits, digits.try_cast("double"), original, on_error)
+    pattern = _DIGITS if "." in chars else _DECIMAL
+    return _checked_amount(digits, digits.try_cast("double"), original, on_error, pattern)
 
 
 def parse_money_decimal_aware(c: Column | str, on_error: str = "error") -> Column:

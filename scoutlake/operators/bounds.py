@@ -26,27 +26,42 @@ def bounds(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Dat
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def with_bounds(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
-    """Attach each column's minimum and maximum (over ``source``, default ``df``) to every row."""
+def _guarded(b: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bounds whose zero ranges raise: a zero range means some non-NULL value has no span."""
+    checks = {}
+    for c in columns:
+        lo, hi = F.col(f"min_{c}"), F.col(f"max_{c}")
+        checks[f"max_{c}"] = F.when(hi == lo, F.raise_error(F.lit(f"zero range of {c} in min-max rescaling"))).otherwise(hi)
+    return b.withColumns(checks)
+
+
+def with_bounds(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    source: DataFrame | None = None,
+    fail_on_zero_range: bool = False,
+) -> DataFrame:
+    """Attach each column's minimum and maximum (over ``source``, default ``df``) to every row.
+
+    With ``fail_on_zero_range`` the bounds themselves raise when a column's maximum
+    equals its minimum, so the check runs once per bounds row, not once per row.
+    """
     src = df if source is None else source
+    b = bounds(src, columns, by)
+    if fail_on_zero_range:
+        b = _guarded(b, columns)
     if not by:
-        packed = bounds(src, columns).select(F.struct("*").alias(_BOUNDS)).scalar()
+        packed = b.select(F.struct("*").alias(_BOUNDS)).scalar()
         names = [f"{p}_{c}" for c in columns for p in ("min", "max")]
         return df.withColumn(_BOUNDS, packed).withColumns({n: F.col(f"{_BOUNDS}.{n}") for n in names}).drop(_BOUNDS)
-    per_group = bounds(src, columns, by)
-    cond = [df[k].eqNullSafe(per_group[k]) for k in by]
-    joined = df.join(per_group, on=cond, how="left")
-    return joined.drop(*[per_group[k] for k in by])
-
-
-def _rescale(x: Column, lo: Column, hi: Column, on_zero: str) -> Column:
-    span = (hi - lo).cast("double")
-    value = F.try_divide((x - lo).cast("double"), span)
-    if on_zero == "null":
-        return value
-    if on_zero != "error":
-        raise ValueError(f"on_zero must be 'error' or 'null', not {on_zero!r}")
-    return F.when(x.isNotNull() & (span == 0), F.raise_error(F.lit("zero range in min-max rescaling")).cast("double")).otherwise(value)
+    cond = [df[k].eqNullSafe(b[k]) for k in by]
+    joined = df.join(b, on=cond, how="left")
+    return joined.drop(*[b[k] for k in by])
+
+
+def _rescale(x: Column, lo: Column, hi: Column) -> Column:
+    return F.try_divide((x - lo).cast("double"), (hi - lo).cast("double"))
 
 
 def minmax_normalize(
@@ -61,9 +76,11 @@ def minmax_normalize(
     Bounds are whole-table (or per ``by`` group). NULL stays NULL; a zero range under a
     non-NULL value raises (``on_zero="error"``) or gives NULL (``"null"``).
     """
-    withb = with_bounds(df, columns, by)
+    if on_zero not in ("error", "null"):
+        raise ValueError(f"on_zero must be 'error' or 'null', not {on_zero!r}")
+    withb = with_bounds(df, columns, by, fail_on_zero_range=on_zero == "error")
     out = withb.withColumns({
-        f"normalized_{c}": _rescale(F.col(c), F.col(f"min_{c}"), F.col(f"max_{c}"), on_zero) for c in columns
+        f"normalized_{c}": _rescale(F.col(c), F.col(f"min_{c}"), F.col(f"max_{c}")) for c in columns
     })
     if keep_bounds:
         return out

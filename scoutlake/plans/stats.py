@@ -71,27 +71,27 @@ def frequent_clubs(raw: DataFrame, share: float = 0.005) -> DataFrame:
 def rating_correlations(kept: DataFrame, ratings=SCORED_RATINGS) -> DataFrame:
     """Pearson correlation and pair count for every unordered pair of ratings.
 
-    One aggregate pass computes all pairs; a pair with zero variance on its
-    common rows has a NULL correlation.
+    Each row is exploded into one (pair, a, b) row per pair with both values present,
+    then aggregated per pair: 45 small groups that aggregate partially in every
+    task. A pair with zero variance on its common rows has a NULL correlation.
     """
     pairs = [tuple(sorted(p)) for p in combinations(ratings, 2)]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [
-            F.regr_count(F.col(b), F.col(a)).alias(f"n{i}"),
-            F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{i}"),
-            F.regr_syy(F.col(b), F.col(a)).alias(f"syy{i}"),
-            F.corr(a, b).alias(f"r{i}"),
-        ]
-    wide = kept.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(a).alias("rating_a"), F.lit(b).alias("rating_b"), F.col(f"n{i}").cast("bigint").alias("pairs"),
-            F.when((F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0), F.col(f"r{i}")).alias("correlation"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    entries = F.array(*[
+        F.struct(F.lit(a).alias("rating_a"), F.lit(b).alias("rating_b"),
+                 F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+        for a, b in pairs
+    ])
+    long = kept.select(F.inline(entries)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    agg = long.groupBy("rating_a", "rating_b").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.regr_sxx("b", "a").alias("sxx"),
+        F.regr_syy("b", "a").alias("syy"),
+        F.corr("a", "b").alias("r"),
+    )
+    return agg.select(
+        "rating_a", "rating_b", "pairs",
+        F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("r")).alias("correlation"),
+    )
 
 
 def value_vs_score_fit(scores: DataFrame, by: str = "country") -> DataFrame:
