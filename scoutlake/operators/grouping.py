@@ -97,7 +97,7 @@ def rank_within_groups(
     span = F.col("__hi") - F.col("__lo")
     slice_no = F.when(
         (F.col("__slices") > 1) & (span > 0),
-        F.least(F.floor((F.col("__hi") - s) / span * F.col("__slices")), F.col("__slices") - 1),
+        F.least(F.floor(F.try_divide(F.col("__hi") - s, span) * F.col("__slices")), F.col("__slices") - 1),
     ).otherwise(F.lit(0)).cast("long")
     sliced = with_stats.withColumn("__slice", slice_no).drop("__lo", "__hi", "__slices")
     local = sliced.withColumn("__local_rank", F.rank().over(Window.partitionBy(by, "__slice").orderBy(s.desc())))
@@ -116,6 +116,6 @@ def rank_within_groups(
         n = F.col("__group_rows")
         out = out.withColumn(
             percentile_name,
-            F.when(n > 1, (F.col(rank_name) - 1).cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0)),
+            F.when(n > 1, F.try_divide((F.col(rank_name) - 1).cast("double"), (n - 1).cast("double"))).otherwise(F.lit(0.0)),
         )
     return out.drop("__slice", "__local_rank", "__g", "__s", "__offset", "__group_rows")

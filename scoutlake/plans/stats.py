@@ -86,11 +86,12 @@ def rating_correlations(kept: DataFrame, ratings=SCORED_RATINGS) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"),
         F.regr_sxx("b", "a").alias("sxx"),
         F.regr_syy("b", "a").alias("syy"),
-        F.corr("a", "b").alias("r"),
+        F.regr_sxy("b", "a").alias("sxy"),
     )
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     return agg.select(
         "rating_a", "rating_b", "pairs",
-        F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("r")).alias("correlation"),
+        F.when((F.col("sxx") > 0) & (F.col("syy") > 0), r).alias("correlation"),
     )
 
 
@@ -107,13 +108,14 @@ def value_vs_score_fit(scores: DataFrame, by: str = "country") -> DataFrame:
         F.avg(y).alias("my"),
     )
     fit_ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
-    slope = F.col("sxy") / F.col("sxx")
+    slope = F.try_divide(F.col("sxy"), F.col("sxx"))
     return agg.select(
         by,
         "n",
         F.when(fit_ok, slope).alias("slope"),
         F.when(fit_ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(fit_ok & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r2"),
+        F.when(fit_ok & (F.col("syy") > 0),
+               F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy"))).alias("r2"),
     )
 
 
