@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.functions.money import parse_money, parse_money_decimal_aware, strip_chars
+from scoutlake.functions.money import lenient_float, parse_money, parse_money_decimal_aware, strip_chars
 from scoutlake.functions.scoring import weighted_sum
 from scoutlake.operators.bounds import bounds, minmax_normalize
 from scoutlake.operators.cleaning import distinct_rows, project, repair_latin1, to_text
@@ -66,6 +66,11 @@ def strip_currency_chars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _players(spark, tables_dir).select("value", strip_chars("value").alias("stripped"))
 
 
+def cast_float_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with value as a 32-bit float, NULL where the text is not a plain number."""
+    return _players(spark, tables_dir).withColumn("value", lenient_float("value"))
+
+
 def parse_money_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market value text beside its amount, dots and commas read as grouping."""
     return _players(spark, tables_dir).select("value", parse_money("value").alias("amount"))

@@ -117,3 +117,10 @@ def test_plan_reads_only_needed_columns_and_has_no_window(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     scan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "gk_reflexes" not in scan
+
+
+def test_lenient_float(spark):
+    from scoutlake.functions.money import lenient_float
+
+    df = spark.createDataFrame([("1500",), ("$1.250.000",), ("16777217",), ("-2.5e3",), ("$0",), (None,), ("12d",)], "v string")
+    assert [r[0] for r in df.select(lenient_float("v")).collect()] == [1500.0, None, 16777216.0, -2500.0, None, None, None]
