@@ -88,34 +88,31 @@ def rank_within_groups(
     in the group's earlier slices, taken from a small per-slice count table, is
     added as an offset.
     """
-    g, s = F.col(by), F.col(score)
-    stats = df.groupBy(by).agg(
+    s = F.col(score)
+    # A struct of the group value is never NULL and compares NULL groups as equal,
+    # so it serves as a plain equi-join and partitioning key for a NULL group too.
+    keyed = df.withColumn("__key", F.struct(F.col(by)))
+    stats = keyed.groupBy("__key").agg(
         F.min(score).alias("__lo"), F.max(score).alias("__hi"), F.count(F.lit(1)).alias("__group_rows")
     )
     stats = stats.withColumn("__slices", F.greatest(F.lit(1), F.ceil(F.col("__group_rows") / F.lit(rows_per_slice))))
-    with_stats = df.join(stats.withColumnRenamed(by, "__g"), on=g.eqNullSafe(F.col("__g")), how="inner").drop("__g")
     span = F.col("__hi") - F.col("__lo")
     slice_no = F.when(
         (F.col("__slices") > 1) & (span > 0),
         F.least(F.floor(F.try_divide(F.col("__hi") - s, span) * F.col("__slices")), F.col("__slices") - 1),
     ).otherwise(F.lit(0)).cast("long")
-    sliced = with_stats.withColumn("__slice", slice_no).drop("__lo", "__hi", "__slices")
-    local = sliced.withColumn("__local_rank", F.rank().over(Window.partitionBy(by, "__slice").orderBy(s.desc())))
-    counts = sliced.groupBy(by, "__slice").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.partitionBy(by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col(by).alias("__g"),
-        F.col("__slice").alias("__s"),
-        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
-    )
-    joined = local.join(
-        offsets, on=[local[by].eqNullSafe(offsets["__g"]), local["__slice"] == offsets["__s"]], how="inner"
-    )
-    out = joined.withColumn(rank_name, (F.col("__local_rank") + F.col("__offset")).cast("bigint"))
+    sliced = keyed.join(stats, "__key").withColumn("__slice", slice_no).drop("__lo", "__hi", "__slices")
+    counts = sliced.groupBy("__key", "__slice").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("__key").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__key", "__slice", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    # The join and the slice window share the (key, slice) partitioning: one exchange of the rows.
+    joined = sliced.join(offsets, ["__key", "__slice"])
+    local_rank = F.rank().over(Window.partitionBy("__key", "__slice").orderBy(s.desc()))
+    out = joined.withColumn(rank_name, (local_rank + F.col("__offset")).cast("bigint"))
     if percentile_name:
         n = F.col("__group_rows")
         out = out.withColumn(
             percentile_name,
             F.when(n > 1, F.try_divide((F.col(rank_name) - 1).cast("double"), (n - 1).cast("double"))).otherwise(F.lit(0.0)),
         )
-    return out.drop("__slice", "__local_rank", "__g", "__s", "__offset", "__group_rows")
+    return out.drop("__key", "__slice", "__offset", "__group_rows")
