@@ -20,7 +20,7 @@ from scoutlake.functions.money import lenient_float
 from scoutlake.functions.text import path_day, utf8_text
 from scoutlake.operators.cleaning import to_text
 from scoutlake.plans.scoring import kept_players, score_entities, value_report
-from scoutlake.schema import PLAYER_COLUMNS, player_schema
+from scoutlake.schema import PLAYER_COLUMNS, SCORED_RATINGS, player_schema
 from scoutlake.sources import landed as L
 from scoutlake.sources.archives import csv_members
 from scoutlake.sources.lake import as_view, publish, write_snapshot
@@ -225,7 +225,10 @@ def daily_report_history(landed: DataFrame) -> DataFrame:
     """
     lines = L.well_formed(L.parse_landed(landed, keys=("path",)))
     rows = lines.select(path_day(F.col("path")).alias("day"), *L.raw_player_columns())
-    scores = score_entities(kept_players(report_input(rows)), by=["day"])
+    # Bounds and scores both read the kept rows; a reliable checkpoint (in the shared
+    # checkpoint folder) parses the files once and cuts the lineage.
+    kept = kept_players(report_input(rows)).select("day", "player", "country", "club", "value", *SCORED_RATINGS)
+    scores = score_entities(kept.checkpoint(), by=["day"])
     return value_report(scores, by=["day", "country"], ordered=False)
 
 
