@@ -84,6 +84,23 @@ def malformed_lines(landed: DataFrame) -> DataFrame:
     return L.quarantine_rows(L.parse_landed(landed))
 
 
+def quarantine_summary(landed: DataFrame) -> DataFrame:
+    """Per landing day: quarantined lines, files holding them, and the usual field-count difference.
+
+    A day whose lines are mostly one field short or long points at one broken exporter.
+    """
+    bad = malformed_lines(landed).select(
+        path_day(F.col("path")).alias("day"), "path", (F.col("fields") - F.col("expected")).alias("difference")
+    )
+    return bad.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("path").alias("files"),
+        F.mode("difference", deterministic=True).cast("int").alias("usual_difference"),
+        F.min("difference").cast("int").alias("min_difference"),
+        F.max("difference").cast("int").alias("max_difference"),
+    )
+
+
 def _line_counts(text_col: str = "__text"):
     """Per file, from its text alone: non-empty data lines and well-formed ones."""
     lines = F.transform(F.split(F.col(text_col), "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
@@ -155,6 +172,11 @@ def ingest_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest_reconciliation(_landed(spark, tables_dir))
 
 
+def quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed landed CSV lines summarised per landing day."""
+    return quarantine_summary(_landed(spark, tables_dir))
+
+
 def archive_member_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members of every downloaded archive."""
     return archive_member_listing(_archives(spark, tables_dir))

@@ -152,3 +152,10 @@ def test_daily_history_uses_each_days_rows_only(spark):
     alone = {r.country: r for r in ingest.daily_report_history(one_day).collect()}
     for r in hist.where(F.col("day") == F.lit("2026-07-01").cast("date")).collect():
         assert alone[r.country].avg_composite_score == r.avg_composite_score
+
+
+def test_quarantine_summary(spark):
+    df = spark.createDataFrame(odd_listing(), LISTING_SCHEMA)
+    rows = [tuple(r) for r in audits.quarantine_summary(df).collect()]
+    import datetime as dt
+    assert rows == [(dt.date(2026, 7, 2), 1, 1, -1, -1, -1)]
