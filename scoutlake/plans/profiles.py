@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions.text import is_clean_name, utf8_text
 from scoutlake.plans.scoring import player_scores
-from scoutlake.schema import BYTE_COLUMNS, INTEGER_COLUMNS, PLAYER_COLUMNS, RATINGS, TEXT_COLUMNS
+from scoutlake.schema import BYTE_COLUMNS, PLAYER_COLUMNS, RATINGS, TEXT_COLUMNS
 from scoutlake.sources.tables import read_input
 
 
