@@ -24,7 +24,7 @@ from scoutlake.schema import PLAYER_COLUMNS, SCORED_RATINGS, player_schema
 from scoutlake.sources import landed as L
 from scoutlake.sources.archives import csv_members
 from scoutlake.sources.lake import as_view, publish, write_snapshot
-from scoutlake.sources.tables import job_dir, read_input
+from scoutlake.sources.tables import job_dir, materialize, read_input
 
 # Texts that mean "missing" when a column's type is inferred.
 MISSING_TEXTS = ("", "NA", "N/A", "NULL", "null", "NaN")
@@ -225,10 +225,10 @@ def daily_report_history(landed: DataFrame) -> DataFrame:
     """
     lines = L.well_formed(L.parse_landed(landed, keys=("path",)))
     rows = lines.select(path_day(F.col("path")).alias("day"), *L.raw_player_columns())
-    # Bounds and scores both read the kept rows; a reliable checkpoint (in the shared
-    # checkpoint folder) parses the files once and cuts the lineage.
+    # Bounds and scores both read the kept rows; writing them once as a table in the
+    # shared folder parses the files once and cuts the lineage.
     kept = kept_players(report_input(rows)).select("day", "player", "country", "club", "value", *SCORED_RATINGS)
-    scores = score_entities(kept.checkpoint(), by=["day"])
+    scores = score_entities(materialize(kept, "kept_daily_rows"), by=["day"])
     return value_report(scores, by=["day", "country"], ordered=False)
 
 

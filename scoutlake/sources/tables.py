@@ -43,3 +43,14 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """A folder for one job's lake under the shared folder; ``fresh`` adds a unique suffix."""
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{shared_dir(spark)}/scoutlake/{job}{suffix}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage so later steps that read the rows more than once do not
+    recompute them; the written table survives the loss of any executor.
+    """
+    path = f"{job_dir(df.sparkSession, 'materialized')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
