@@ -76,21 +76,21 @@ def refresh_report(spark: SparkSession, lake: Lake, name: str = "report.streamin
 
 
 def run_ingest(files: DataFrame, lake: Lake, checkpoint: str, report: bool = False) -> None:
-    """Process every file available now, then stop; resumes from ``checkpoint``."""
-    spark = files.sparkSession
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, lake)
-        if report:
-            refresh_report(spark, lake)
+    """Process every file available now, then stop; resumes from ``checkpoint``.
 
+    With ``report`` the country report is refreshed once the available files are in:
+    every refresh reads the whole raw zone, so refreshing after each micro-batch of
+    one run would only repeat that work.
+    """
     query = (
-        files.writeStream.foreachBatch(each)
+        files.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, lake))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    if report:
+        refresh_report(files.sparkSession, lake)
 
 
 def start_ingest(files: DataFrame, lake: Lake, checkpoint: str, interval: str = "1 minute", report: bool = False):
