@@ -54,13 +54,29 @@ def top_distinct_per_group(
     order: Sequence[Column],
     k: int,
     rank_name: str = "rank",
+    lead: str | None = None,
 ) -> DataFrame:
     """Like ``top_per_group`` after collapsing rows equal in every ``order`` key.
 
     ``dense_rank`` gives copies the same number, so ``dense_rank <= k`` keeps exactly
     the copies of the first ``k`` distinct rows; it also plans as a window group
     limit. A final distinct leaves one row per rank.
+
+    ``lead`` names the first order key when it is sorted descending. A row among the
+    first ``k`` distinct rows can never have a ``lead`` value below the group's
+    ``k``-th largest distinct ``lead`` value (each larger value contributes at least one
+    row ahead of it), so rows under that cut are dropped before ranking. The cut
+    comes from the distinct (group, lead) pairs, aggregated in every task before the
+    shuffle, and costs no sort of the input rows.
     """
+    if lead is not None:
+        key = F.struct(*by)
+        values = df.select(key.alias("__key"), F.col(lead).alias("__lead")).where(F.col("__lead").isNotNull())
+        values = values.distinct()
+        nth = F.dense_rank().over(Window.partitionBy("__key").orderBy(F.col("__lead").desc()))
+        cut = values.withColumn("__n", nth).where(F.col("__n") == k).select("__key", F.col("__lead").alias("__cut"))
+        keyed = df.withColumn("__key", key).join(cut, "__key", "left")
+        df = keyed.where(F.col("__cut").isNull() | (F.col(lead) >= F.col("__cut"))).drop("__key", "__cut")
     w = Window.partitionBy(*by).orderBy(*order)
     ranked = df.withColumn(rank_name, F.dense_rank().over(w)).where(F.col(rank_name) <= k)
     return ranked.distinct()

@@ -157,7 +157,7 @@ def attribute_leaders_job(spark: SparkSession, tables_dir: str, k: int = 10) ->
     long = kept.select("player", "country", "club", F.expr(f"stack({len(SCORED_RATINGS)}, {pairs}) AS (rating, score)"))
     long = long.where(F.col("score").isNotNull())
     order = [F.col("score").desc(), _asc("player"), _asc("country"), _asc("club")]
-    top = top_distinct_per_group(long, ["rating"], order, k)
+    top = top_distinct_per_group(long, ["rating"], order, k, lead="score")
     return top.select("rating", F.col("rank").cast("int"), "player", "country", "club", "score")
 
 

@@ -52,3 +52,20 @@ def test_top_distinct_collapses_copies(spark):
     df = spark.createDataFrame(rows, "g string, s long, name string")
     out = top_distinct_per_group(df, ["g"], [F.col("s").desc(), F.col("name").asc()], 2)
     assert sorted(tuple(r) for r in out.collect()) == [("x", 4, "q", 2), ("x", 5, "p", 1), ("y", 1, "s", 1)]
+
+
+def test_top_distinct_cut_keeps_exact_result(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["x", "y", None]), rnd.randint(0, 6), rnd.choice("abc")) for _ in range(300)]
+    rows += [("z", 1, "a"), ("z", 1, "a")]
+    df = spark.createDataFrame(rows, "g string, s long, name string")
+    order = [F.col("s").desc(), F.col("name").asc()]
+    def key(r):
+        return (r[0] is None, r[0] or "", r[3])
+
+    plain = sorted((tuple(r) for r in top_distinct_per_group(df, ["g"], order, 4).collect()), key=key)
+    cut = sorted((tuple(r) for r in top_distinct_per_group(df, ["g"], order, 4, lead="s").collect()), key=key)
+    assert plain == cut
+    for g in {r[0] for r in rows}:
+        distinct = sorted({(-s, n) for gg, s, n in rows if gg == g})[:4]
+        assert [(x[1], x[2]) for x in sorted((r for r in cut if r[0] == g), key=lambda r: r[3])] == [(-a, b) for a, b in distinct]
