@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scoutlake.functions.text import path_day, utc_date
 from scoutlake.plans.ingest import report_input
 from scoutlake.plans.scoring import kept_players, player_scores, score_entities, value_report
-from scoutlake.schema import SCORED_RATINGS
+from scoutlake.schema import PLAYER_SPEC, SCORED_RATINGS
 from scoutlake.sources import landed as L
 from scoutlake.sources.tables import materialize, read_input
 
@@ -84,6 +84,42 @@ def late_file_drift(landed: DataFrame) -> DataFrame:
     )
 
 
+# Age bands of the value report: [lower, upper) bounds in years, in order.
+AGE_BANDS = ((0, 21, "under 21"), (21, 25, "21-24"), (25, 29, "25-28"), (29, 33, "29-32"), (33, 200, "33 and over"))
+
+
+def age_band(age: str = "age"):
+    """Band label of an age in years; NULL when the age is missing."""
+    a = F.col(age)
+    expr = F.when(a.isNull(), F.lit(None).cast("string"))
+    for lo, hi, label in AGE_BANDS:
+        expr = expr.when((a >= lo) & (a < hi), F.lit(label))
+    return expr
+
+
+def value_report_by_age_band(raw: DataFrame) -> DataFrame:
+    """The country value report split by age band.
+
+    Bounds are whole-table bounds as in the country report; an entry is a distinct
+    (player, country, club, age band, value, score, ratio), so the same player in
+    two bands counts in each.
+    """
+    spec = PLAYER_SPEC.with_identity(("player", "country", "club", "age_band"))
+    kept = kept_players(raw).withColumn("age_band", age_band())
+    scores = score_entities(kept, spec)
+    report = scores.groupBy("country", "age_band").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.avg("composite_score").alias("avg_composite_score"),
+        F.avg("value_to_performance_ratio").alias("avg_value_to_performance_ratio"),
+    )
+    return report
+
+
+def value_report_by_age_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value per score point by country and age band."""
+    return value_report_by_age_band(read_input(spark, tables_dir, "player_stats"))
+
+
 def score_outliers_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries priced far above or below their country's typical value per score point."""
     return score_outliers(player_scores(read_input(spark, tables_dir, "player_stats")))

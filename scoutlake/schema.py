@@ -72,6 +72,9 @@ class ScoringSpec:
     def ratings(self) -> tuple[str, ...]:
         return tuple(name for name, _ in self.weights)
 
+    def with_identity(self, identity: Sequence[str]) -> "ScoringSpec":
+        return ScoringSpec(tuple(identity), self.name_column, self.money_column, tuple(self.weights))
+
     def with_weights(self, weights: Mapping[str, float] | Sequence[tuple[str, float]]) -> "ScoringSpec":
         pairs = tuple(weights.items()) if isinstance(weights, Mapping) else tuple(weights)
         return ScoringSpec(self.identity, self.name_column, self.money_column, pairs)

@@ -61,3 +61,41 @@ def test_late_file_drift(spark):
         assert r.ratio_all == everything[country] and r.ratio_on_time == early.get(country)
         if r.ratio_on_time is not None:
             assert math.isclose(r.change, r.ratio_all - r.ratio_on_time, rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_value_report_by_age_band(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    got = {(r.country, r.age_band): r for r in insights.value_report_by_age_band_job(spark, str(folder)).collect()}
+    rows = brute.load(str(folder / "player_stats.parquet"))
+    keep = brute.kept(rows)
+    bounds = {c: (min(r[c] for r in keep if r[c] is not None), max(r[c] for r in keep if r[c] is not None))
+              for c in brute.RATING_NAMES}
+
+    def band(age):
+        if age is None:
+            return None
+        for lo, hi, label in insights.AGE_BANDS:
+            if lo <= age < hi:
+                return label
+
+    entries = set()
+    for r in keep:
+        terms = None if any(r[c] is None for c, _ in brute.SCORE_WEIGHTS) else [
+            w * ((r[c] - bounds[c][0]) / (bounds[c][1] - bounds[c][0])) for c, w in brute.SCORE_WEIGHTS]
+        score = None
+        if terms is not None:
+            score = terms[0]
+            for t in terms[1:]:
+                score += t
+        value = brute.money(r["value"])
+        ratio = None if value is None or score is None else value / score
+        entries.add((r["player"], r["country"], r["club"], band(r["age"]), value, score, ratio))
+    groups = defaultdict(list)
+    for e in entries:
+        groups[(e[1], e[3])].append(e)
+    assert got.keys() == groups.keys()
+    for k, members in groups.items():
+        assert got[k].entries == len(members)
+        ratios = [m[6] for m in members if m[6] is not None]
+        if ratios:
+            assert math.isclose(got[k].avg_value_to_performance_ratio, sum(ratios) / len(ratios), rel_tol=1e-9)
