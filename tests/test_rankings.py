@@ -126,3 +126,40 @@ def test_weight_sensitivity(spark, table):
     for k, c in enumerate(order, start=1):
         assert got[c].rank_equal == k
         assert _close(got[c].ratio_equal, means[c])
+
+
+def test_club_country_roster(spark, table):
+    folder, rows = table
+    got = {(r.club, r.country): (r.entries, r.distinct_players) for r in reports.club_country_roster_job(spark, folder).collect()}
+    groups = defaultdict(list)
+    for r in brute.kept(rows):
+        groups[(r["club"], r["country"])].append(r["player"])
+    assert got == {k: (len(v), len(set(v))) for k, v in groups.items()}
+
+
+def test_ratio_median_within_rank_error(spark, table):
+    from scoutlake.plans import stats
+
+    folder, rows = table
+    got = {r.country: r for r in stats.ratio_median_by_country_approx_job(spark, folder).collect()}
+    groups = defaultdict(list)
+    for e in brute.entries(rows):
+        if e["value_to_performance_ratio"] is not None:
+            groups[e["country"]].append(e["value_to_performance_ratio"])
+    assert got.keys() == groups.keys()
+    for country, ratios in groups.items():
+        ratios.sort()
+        n = len(ratios)
+        assert got[country].n == n
+        ranks = [i + 1 for i, v in enumerate(ratios) if math.isclose(v, got[country].median_ratio, rel_tol=1e-12)]
+        assert ranks and min(abs(k - math.ceil(n / 2)) for k in ranks) <= 0.01 * n
+
+
+def test_parquet_overwrite_keeps_second_snapshot(spark, data_dir):
+    from scoutlake.plans import lake_jobs
+
+    folder = str(data_dir / "sf0.001")
+    got = lake_jobs.parquet_overwrite_job(spark, folder)
+    raw = spark.read.parquet(f"{folder}/player_stats.parquet")
+    assert got.count() == raw.where("age < 25").count()
+    assert got.where("age IS NULL OR age >= 25").count() == 0
