@@ -103,7 +103,7 @@ def quarantine_summary(landed: DataFrame) -> DataFrame:
 
 def _line_counts(text_col: str = "__text"):
     """Per file, from its text alone: non-empty data lines and well-formed ones."""
-    lines = F.transform(F.split(F.col(text_col), "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
+    lines = F.transform(F.split(F.col(text_col), "\n", -1), L.strip_cr)
     data = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda s: s != "")
     loaded = F.filter(data, lambda s: F.size(L.split_fields(s)) == F.col("__expected"))
     return data, loaded
@@ -126,7 +126,7 @@ def archive_member_listing(archives: DataFrame) -> DataFrame:
     members = archive_members(archives)
     is_data = F.col("member").endswith(".csv")
     with_text = members.withColumn("__text", L.file_text())
-    lines = F.transform(F.split(F.col("__text"), "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
+    lines = F.transform(F.split(F.col("__text"), "\n", -1), L.strip_cr)
     data = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda s: s != "")
     return with_text.select(
         "path", "member", "size", is_data.alias("is_data"),

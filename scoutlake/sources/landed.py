@@ -28,8 +28,9 @@ _QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER_MISSING = ("", "NA")
 
 
-def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+def strip_cr(line: Column) -> Column:
+    """The line without one trailing carriage return (the CR of a CRLF line end)."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -55,7 +56,7 @@ def file_text(content: str = "content") -> Column:
 
 def header_fields(text: Column) -> Column:
     """Column names of the first line."""
-    return split_fields(_strip_cr(F.substring_index(text, "\n", 1)))
+    return split_fields(strip_cr(F.substring_index(text, "\n", 1)))
 
 
 def with_header(files: DataFrame, columns: Sequence[str] = PLAYER_COLUMNS, content: str = "content") -> DataFrame:
@@ -80,7 +81,7 @@ def data_lines(files_with_header: DataFrame, keep: Sequence[str] = ("path",)) ->
     lines = exploded.select(
         *carried,
         (F.col("__idx") + 1).cast("bigint").alias("line_number"),
-        _strip_cr(F.col("__raw")).alias("line"),
+        strip_cr(F.col("__raw")).alias("line"),
     ).where((F.col("line_number") > 1) & (F.col("line") != ""))
     lines = lines.withColumn("fields", split_fields(F.col("line")))
     return lines.withColumn("field_count", F.size("fields"))

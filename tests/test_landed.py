@@ -159,3 +159,12 @@ def test_quarantine_summary(spark):
     rows = [tuple(r) for r in audits.quarantine_summary(df).collect()]
     import datetime as dt
     assert rows == [(dt.date(2026, 7, 2), 1, 1, -1, -1, -1)]
+
+
+def test_reconciliation_law_on_landed_table(spark, data_dir):
+    table = spark.read.parquet(str(data_dir / "sf0.01" / "landed_files.parquet"))
+    rec = audits.ingest_reconciliation(table).collect()
+    lines = L.parse_landed(table)
+    assert sum(r.loaded for r in rec) == L.well_formed(lines).count()
+    assert sum(r.quarantined for r in rec) == L.malformed(lines).count()
+    assert all(r.data_lines == r.loaded + r.quarantined for r in rec)
