@@ -110,15 +110,25 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
 
 
 def near_duplicate_entries(raw: DataFrame) -> DataFrame:
-    """Groups of raw rows equal in every column but age that hold two or more ages."""
+    """Groups of raw rows equal in every column but age that hold two or more ages.
+
+    Three steps keep the wide grouping keys in typed hash aggregates, which combine
+    map-side: rows per (all columns) first, then ages and rows per group without age,
+    and only for the few groups that qualify the sorted list of ages. Collecting a
+    set per group over all rows would push every row of a task through a spilling
+    sort once the task sees more than a handful of groups.
+    """
     keys = [c for c in PLAYER_COLUMNS if c != "age"]
-    groups = raw.groupBy(*keys).agg(
-        F.array_sort(F.collect_set("age")).alias("ages"),
-        F.max(F.col("age").isNull().cast("int")).alias("__has_null"),
-        F.count(F.lit(1)).alias("rows"),
+    group_key = F.struct(*keys).alias("__group")
+    per_age = raw.groupBy(group_key, F.col("age")).agg(F.count(F.lit(1)).alias("__n"))
+    groups = per_age.groupBy("__group").agg(
+        F.count(F.lit(1)).alias("__ages"), F.sum("__n").alias("rows")
+    ).where(F.col("__ages") >= 2)
+    ages = per_age.join(groups.select("__group"), "__group", "left_semi").groupBy("__group").agg(
+        F.array_sort(F.collect_list("age")).alias("ages")
     )
-    groups = groups.where(F.size("ages") + F.col("__has_null") >= 2)
-    return groups.select("player", "country", "club", "value", "ages", "rows")
+    out = groups.join(ages, "__group", "inner")
+    return out.select(*[F.col(f"__group.{c}").alias(c) for c in ("player", "country", "club", "value")], "ages", "rows")
 
 
 def column_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
