@@ -94,7 +94,7 @@ def rank_within_groups(
 
     ``rank = 1 + rows of the group with a strictly higher score``; ``percentile =
     (rank - 1) / (group rows - 1)``, 0 for a one-row group. Rows with a NULL score
-    must be removed first.
+    get no rank and are left out of the result and of the group sizes.
 
     A window partitioned by the group alone would sort a hot group in one task.
     Here each group is cut into score slices of about ``rows_per_slice`` rows, using
@@ -109,16 +109,17 @@ def rank_within_groups(
     # so it serves as a plain equi-join and partitioning key for a NULL group too.
     keyed = df.withColumn("__key", F.struct(F.col(by)))
     stats = keyed.groupBy("__key").agg(
-        F.min(score).alias("__lo"), F.max(score).alias("__hi"), F.count(F.lit(1)).alias("__group_rows")
+        F.min(score).alias("__lo"), F.max(score).alias("__hi"), F.count(score).alias("__group_rows")
     )
     stats = stats.withColumn("__slices", F.greatest(F.lit(1), F.ceil(F.col("__group_rows") / F.lit(rows_per_slice))))
     span = F.col("__hi") - F.col("__lo")
-    slice_no = F.when(
+    slice_no = F.when(s.isNull(), F.lit(None)).when(
         (F.col("__slices") > 1) & (span > 0),
         F.least(F.floor(F.try_divide(F.col("__hi") - s, span) * F.col("__slices")), F.col("__slices") - 1),
     ).otherwise(F.lit(0)).cast("long")
     sliced = keyed.join(stats, "__key").withColumn("__slice", slice_no).drop("__lo", "__hi", "__slices")
-    counts = sliced.groupBy("__key", "__slice").agg(F.count(F.lit(1)).alias("__n"))
+    # A NULL score has a NULL slice: it is not counted and finds no offset below.
+    counts = sliced.where(F.col("__slice").isNotNull()).groupBy("__key", "__slice").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy("__key").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__key", "__slice", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     # The join and the slice window share the (key, slice) partitioning: one exchange of the rows.

@@ -30,7 +30,7 @@ def score_outliers(scores: DataFrame, by: str = "country", threshold: float = 3.
     """
     # Medians, deviations and the final pass all read the rated entries; a written
     # table in the shared folder computes them once.
-    rated = materialize(scores.where(F.col("value_to_performance_ratio").isNotNull()), "rated_entries")
+    rated = materialize(scores, "scored_entries").where(F.col("value_to_performance_ratio").isNotNull())
     ratio = F.col("value_to_performance_ratio")
     medians = rated.groupBy(by).agg(F.percentile_approx(ratio, 0.5, MEDIAN_ACCURACY).alias("__median"))
     keyed = rated.join(medians, rated[by].eqNullSafe(medians[by]), "inner").drop(medians[by])

@@ -125,9 +125,12 @@ def preview_rows_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 
 def top_players_by_country_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` best attacking entries of each country: data for a best-strikers chart."""
-    scores = player_scores(_players(spark, tables_dir)).where(F.col("composite_score").isNotNull())
-    order = [F.col("composite_score").desc(), _asc("player"), _asc("club"), _asc("value")]
-    top = top_per_group(scores, ["country"], order, k)
+    scores = player_scores(_players(spark, tables_dir))
+    # NULL scores sort last, so dropping them after ranking leaves the ranks of scored
+    # entries unchanged; a filter on the score before ranking would be pushed below the
+    # deduplication and evaluated on the scoring expression for every raw row.
+    order = [F.col("composite_score").desc_nulls_last(), _asc("player"), _asc("club"), _asc("value")]
+    top = top_per_group(scores, ["country"], order, k).where(F.col("composite_score").isNotNull())
     return top.select("country", F.col("rank").cast("int"), "player", "club", "value", "composite_score",
                       "value_to_performance_ratio")
 
@@ -135,18 +138,20 @@ def top_players_by_country_job(spark: SparkSession, tables_dir: str, k: int = 3)
 def cheapest_players_by_country_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` priced entries of each country with the lowest value per score point."""
     scores = player_scores(_players(spark, tables_dir))
-    priced = scores.where(F.col("value_to_performance_ratio") > 0)
-    order = [F.col("value_to_performance_ratio").asc(), F.col("composite_score").desc_nulls_last(), _asc("player"),
+    # Entries without a positive ratio get a NULL first key and rank after every priced
+    # entry, so dropping them after ranking keeps the ranks of priced entries (a filter
+    # before ranking would be pushed into the scoring of every raw row).
+    ratio = F.col("value_to_performance_ratio")
+    order = [F.when(ratio > 0, ratio).asc_nulls_last(), F.col("composite_score").desc_nulls_last(), _asc("player"),
              _asc("club")]
-    top = top_per_group(priced, ["country"], order, k)
+    top = top_per_group(scores, ["country"], order, k).where(ratio > 0)
     return top.select("country", F.col("rank").cast("int"), "player", "club", "value", "composite_score",
                       "value_to_performance_ratio")
 
 
 def score_rank_within_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scored entry with its competition rank and percentile inside its country."""
-    scores = player_scores(_players(spark, tables_dir)).where(F.col("composite_score").isNotNull())
-    ranked = rank_within_groups(scores, "country", "composite_score")
+    ranked = rank_within_groups(player_scores(_players(spark, tables_dir)), "country", "composite_score")
     return ranked.select("player", "country", "club", "value", "composite_score", "score_rank", "percentile")
 
 
@@ -216,9 +221,13 @@ def score_distribution_by_country_job(spark: SparkSession, tables_dir: str) -> D
 
 def score_histogram_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of scored entries per country in unit-wide score bins 0..10."""
-    scores = player_scores(_players(spark, tables_dir)).where(F.col("composite_score").isNotNull())
-    binned = scores.select("country", F.least(F.floor("composite_score"), F.lit(10)).cast("int").alias("bin"))
-    return binned.groupBy("country", "bin").agg(F.count(F.lit(1)).alias("entries"))
+    scores = player_scores(_players(spark, tables_dir))
+    binned = scores.select("country", "composite_score",
+                           F.least(F.floor("composite_score"), F.lit(10)).cast("int").alias("bin"))
+    counts = binned.groupBy("country", "bin").agg(F.count("composite_score").alias("entries"))
+    # Unscored entries form a NULL bin with no counted score; the condition is on an
+    # aggregate, so it stays after the aggregation instead of reaching the scoring.
+    return counts.where(F.col("entries") > 0)
 
 
 def country_rating_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:

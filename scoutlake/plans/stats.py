@@ -43,11 +43,14 @@ def value_quantiles_by_country(raw: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> Da
 
 def ratio_median_by_country(scores: DataFrame) -> DataFrame:
     """Exact count and approximate median of the value ratio per country."""
-    rated = scores.where(F.col("value_to_performance_ratio").isNotNull())
-    return rated.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value_to_performance_ratio", 0.5, PERCENTILE_ACCURACY).alias("median_ratio"),
+    ratio = F.col("value_to_performance_ratio")
+    agg = scores.groupBy("country").agg(
+        F.count(ratio).alias("n"),
+        F.percentile_approx(ratio, 0.5, PERCENTILE_ACCURACY).alias("median_ratio"),
     )
+    # Aggregates skip NULL ratios; countries without one are dropped afterwards, on an
+    # aggregate, so no filter reaches the scoring of raw rows.
+    return agg.where(F.col("n") > 0)
 
 
 def distinct_players_by_country(kept: DataFrame) -> DataFrame:
@@ -97,16 +100,17 @@ def rating_correlations(kept: DataFrame, ratings=SCORED_RATINGS) -> DataFrame:
 
 def value_vs_score_fit(scores: DataFrame, by: str = "country") -> DataFrame:
     """Per group, the least-squares line value = intercept + slope * score, and r^2."""
-    rows = scores.where(F.col("value").isNotNull() & F.col("composite_score").isNotNull())
     y, x = F.col("value"), F.col("composite_score")
-    agg = rows.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
+    # The regression aggregates use only rows where both sides are present; groups
+    # without such a row are dropped on the aggregate, after the aggregation.
+    agg = scores.groupBy(by).agg(
+        F.regr_count(y, x).alias("n"),
         F.regr_sxx(y, x).alias("sxx"),
         F.regr_syy(y, x).alias("syy"),
         F.regr_sxy(y, x).alias("sxy"),
-        F.avg(x).alias("mx"),
-        F.avg(y).alias("my"),
-    )
+        F.regr_avgx(y, x).alias("mx"),
+        F.regr_avgy(y, x).alias("my"),
+    ).where(F.col("n") > 0)
     fit_ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
     slope = F.try_divide(F.col("sxy"), F.col("sxx"))
     return agg.select(

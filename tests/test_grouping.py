@@ -28,6 +28,19 @@ def test_rank_within_groups_matches_brute_force(spark):
         assert abs(got[i][1] - pct) < 1e-12
 
 
+def test_rank_within_groups_leaves_out_null_scores(spark):
+    rows = _rows(60) + [(1000, "hot", None), (1001, "lonely", None)]
+    df = spark.createDataFrame(rows, "id long, g string, s double")
+    got = {r.id: r for r in rank_within_groups(df, "g", "s", rows_per_slice=4).collect()}
+    assert 1000 not in got and 1001 not in got
+    hot = [s for _, g, s in rows if g == "hot" and s is not None]
+    for i, g, s in rows:
+        if g == "hot" and s is not None:
+            rank = 1 + sum(1 for x in hot if x > s)
+            assert got[i].score_rank == rank
+            assert abs(got[i].percentile - (rank - 1) / (len(hot) - 1)) < 1e-12
+
+
 def test_rank_within_groups_splits_hot_group(spark):
     df = spark.createDataFrame(_rows(), "id long, g string, s double")
     a = sorted(tuple(r) for r in rank_within_groups(df, "g", "s", rows_per_slice=5).collect())
