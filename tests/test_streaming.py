@@ -33,3 +33,21 @@ def test_stream_restart_takes_each_file_once(spark, scratch):
     assert [tuple(r) for r in landing.final_report(spark).collect()] == [tuple(r) for r in batch.collect()]
     paths = {r.path for r in spark.read.parquet(lake.path("raw", "quarantine")).collect()}
     assert paths == {p for p, _ in quarantined}
+
+
+def test_continuous_ingest_keeps_report_current(spark, scratch):
+    listing = odd_listing()
+    stage, lake, checkpoint = f"{scratch}/landing", Lake(f"{scratch}/lake"), f"{scratch}/checkpoint"
+    _stage(stage, listing[:1])
+    query = landing.start_ingest(landing.landing_stream(spark, stage), lake, checkpoint, interval="1 second",
+                                 report=True)
+    try:
+        query.processAllAvailable()
+        first = spark.table("report.streaming_country_report").count()
+        _stage(stage, listing[1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert first > 0
+    batch = daily_refresh(spark.createDataFrame(listing, LISTING_SCHEMA), Lake(f"{scratch}/batch"))
+    assert [tuple(r) for r in landing.final_report(spark).collect()] == [tuple(r) for r in batch.collect()]
