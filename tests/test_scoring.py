@@ -42,7 +42,7 @@ def test_golden_entries(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_report_matches_reference_sql(spark, data_dir, scale):
+def test_report_matches_duckdb_sql(spark, data_dir, scale):
     folder = data_dir / scale
     con = duckdb.connect()
     con.sql(f"CREATE VIEW player_stats AS SELECT * FROM read_parquet('{folder}/player_stats.parquet')")
