@@ -1,4 +1,4 @@
-"""A plain-Python version of the scoring steps, used as a brute-force reference."""
+"""A plain-Python version of the scoring steps, used as a brute-force check."""
 
 import re
 
