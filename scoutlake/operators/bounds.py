@@ -70,15 +70,17 @@ def minmax_normalize(
     by: Sequence[str] = (),
     on_zero: str = "error",
     keep_bounds: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``normalized_<c> = (c - min) / (max - min)`` as a double for each column.
 
     Bounds are whole-table (or per ``by`` group). NULL stays NULL; a zero range under a
-    non-NULL value raises (``on_zero="error"``) or gives NULL (``"null"``).
+    non-NULL value raises (``on_zero="error"``) or gives NULL (``"null"``). With
+    ``source`` the bounds are taken over that DataFrame's columns instead of ``df``'s.
     """
     if on_zero not in ("error", "null"):
         raise ValueError(f"on_zero must be 'error' or 'null', not {on_zero!r}")
-    withb = with_bounds(df, columns, by, fail_on_zero_range=on_zero == "error")
+    withb = with_bounds(df, columns, by, source=source, fail_on_zero_range=on_zero == "error")
     out = withb.withColumns({
         f"normalized_{c}": _rescale(F.col(c), F.col(f"min_{c}"), F.col(f"max_{c}")) for c in columns
     })

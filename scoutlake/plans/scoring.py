@@ -37,19 +37,21 @@ def scored_rows(
     by: Sequence[str] = (),
     money: Callable[[Column], Column] = parse_money,
     on_zero: str = "error",
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Every kept row with its parsed ``value``, ``composite_score`` and ratio, repeats kept.
 
     Ratings are rescaled against bounds over all of ``kept`` (or per ``by`` group).
     Only the identity, money and scored columns are read, so a Parquet scan prunes
-    the rest.
+    the rest. ``bounds_from`` supplies the rows the bounds are taken over instead
+    (any DataFrame with the scored rating columns).
     """
     money_type = kept.schema[spec.money_column].dataType
     if not isinstance(money_type, T.StringType):
         raise TypeError(f"{spec.money_column} must hold currency text, not {money_type.simpleString()}")
     ratings = list(spec.ratings)
     base = kept.select(*by, *spec.identity, spec.money_column, *ratings)
-    normalized = minmax_normalize(base, ratings, by=by, on_zero=on_zero)
+    normalized = minmax_normalize(base, ratings, by=by, on_zero=on_zero, source=bounds_from)
     scored = normalized.select(
         *by,
         *spec.identity,
@@ -65,9 +67,10 @@ def score_entities(
     by: Sequence[str] = (),
     money: Callable[[Column], Column] = parse_money,
     on_zero: str = "error",
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct (identity, value, composite_score, ratio); NULLs compare equal."""
-    return scored_rows(kept, spec, by, money, on_zero).distinct()
+    return scored_rows(kept, spec, by, money, on_zero, bounds_from).distinct()
 
 
 def value_report(scores: DataFrame, by: Sequence[str] = ("country",), ordered: bool = True) -> DataFrame:

@@ -5,20 +5,33 @@ files it has taken, so a stopped and restarted query takes every file exactly
 once. Each micro-batch is written by ``foreachBatch`` into its own
 ``batch_id=<n>`` folder with an overwrite: when a batch is replayed after a
 failure it replaces its own earlier output instead of appending a second copy.
+
+The report is kept current incrementally. Every batch stores the bounds of its
+kept rows; the whole-data bounds are the bounds of those rows. While they stay
+the same, a batch scores only its own rows and adds the distinct entries not seen
+before to a table of entries for that bounds version. When an arriving file widens
+a bound, every score changes, and the entries of the new version are rebuilt once
+from the raw zone. The report is then a small aggregate over the entries.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.operators.cleaning import to_text
 from scoutlake.plans.ingest import Lake, report_input
+from scoutlake.operators.bounds import bounds
 from scoutlake.plans.scoring import kept_players, score_entities, value_report
-from scoutlake.schema import PLAYER_COLUMNS
+from scoutlake.schema import PLAYER_COLUMNS, SCORED_RATINGS
 from scoutlake.sources import landed as L
 from scoutlake.sources.lake import qualified_path, write_snapshot
 
+REPORT_TABLE = "report.streaming_country_report"
+ENTRY_COLUMNS = ("player", "country", "club", "value", "composite_score", "value_to_performance_ratio")
+
 LANDED_COLUMNS = ("path", "modification_time", "length", "content")
 # The fixed schema of Spark's binary file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -59,57 +72,109 @@ def _write_batch(batch: DataFrame, batch_id: int, lake: Lake) -> None:
         lines.unpersist()
 
 
+def _kept(raw: DataFrame) -> DataFrame:
+    return kept_players(report_input(to_text(raw)))
+
+
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch numbers with a ``batch_id=<n>`` folder under ``folder`` (a file listing only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [str(status.getPath().getName()) for status in fs.listStatus(path)]
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+
+
+def update_report(spark: SparkSession, lake: Lake, batch_id: int, name: str = REPORT_TABLE) -> DataFrame:
+    """Bring the published report up to date with the raw zone up to batch ``batch_id``.
+
+    Batches that were ingested without a report update are caught up here: their
+    bounds are recorded in the same grouped job, and every raw batch after the
+    version's last entries is scored. Rerunning the same batch gives the same state,
+    since each step writes that batch's own folders and reads only earlier ones.
+    """
+    raw = spark.read.parquet(lake.path("raw", "player_stats"))
+    state = lake.path("state", "streaming_report")
+    recorded = set(_batches(spark, f"{state}/bounds"))
+    pending = sorted({b for b in _batches(spark, lake.path("raw", "player_stats")) if b <= batch_id} - recorded
+                     | {batch_id})
+    fresh = _kept(raw.where(F.col("batch_id").isin(pending)).select("batch_id", *PLAYER_COLUMNS))
+    (bounds(fresh, SCORED_RATINGS, by=["batch_id"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/bounds"))
+    history = spark.read.parquet(f"{state}/bounds").where(F.col("batch_id") <= batch_id)
+    totals = history.agg(*[F.min(f"min_{c}").alias(f"min_{c}") for c in SCORED_RATINGS],
+                         *[F.max(f"max_{c}").alias(f"max_{c}") for c in SCORED_RATINGS])
+    # The whole-data bounds as two rows of rating values: scoring takes its bounds over them.
+    edges = totals.select(*[F.col(f"min_{c}").alias(c) for c in SCORED_RATINGS]).unionByName(
+        totals.select(*[F.col(f"max_{c}").alias(c) for c in SCORED_RATINGS]))
+    version = hashlib.sha1(repr(tuple(totals.first())).encode()).hexdigest()[:16]
+    entries = f"{state}/entries/version={version}"
+    earlier = [b for b in _batches(spark, entries) if b < batch_id]
+    if earlier:
+        last = max(earlier)
+        known = spark.read.parquet(entries).where(F.col("batch_id") <= last).select(
+            F.struct(*ENTRY_COLUMNS).alias("__entry"))
+        since = _kept(raw.where((F.col("batch_id") > last) & (F.col("batch_id") <= batch_id)).select(*PLAYER_COLUMNS))
+        scored = score_entities(since, bounds_from=edges).withColumn("__entry", F.struct(*ENTRY_COLUMNS))
+        seen = known.join(scored.select("__entry"), "__entry", "left_semi")
+        added = scored.join(seen, "__entry", "left_anti").drop("__entry")
+    else:
+        everything = _kept(raw.where(F.col("batch_id") <= batch_id).select(*PLAYER_COLUMNS))
+        added = score_entities(everything, bounds_from=edges)
+    write_snapshot(added.select(*ENTRY_COLUMNS), f"{entries}/batch_id={batch_id}")
+    current = spark.read.parquet(entries).where(F.col("batch_id") <= batch_id).select(*ENTRY_COLUMNS)
+    return lake.publish(value_report(current, ordered=False), name)
+
+
 def raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every row the stream has loaded so far (all batches)."""
     return spark.read.parquet(lake.path("raw", "player_stats")).select(*PLAYER_COLUMNS)
 
 
-def refresh_report(spark: SparkSession, lake: Lake, name: str = "report.streaming_country_report") -> DataFrame:
-    """Recompute the country value report over the whole raw zone and publish it.
-
-    Rescaling bounds are whole-data bounds, so an arriving file can change every
-    row of the report; the report is therefore recomputed, not patched.
-    """
+def refresh_report(spark: SparkSession, lake: Lake, name: str = REPORT_TABLE) -> DataFrame:
+    """Recompute the country value report over the whole raw zone and publish it."""
     typed = report_input(to_text(raw_zone(spark, lake)))
     report = value_report(score_entities(kept_players(typed)), ordered=False)
     return lake.publish(report, name)
 
 
-def run_ingest(files: DataFrame, lake: Lake, checkpoint: str, report: bool = False) -> None:
-    """Process every file available now, then stop; resumes from ``checkpoint``.
+def _each_batch(lake: Lake, report: bool):
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, batch_id, lake)
+        if report:
+            update_report(batch.sparkSession, lake, batch_id)
 
-    With ``report`` the country report is refreshed once the available files are in:
-    every refresh reads the whole raw zone, so refreshing after each micro-batch of
-    one run would only repeat that work.
-    """
+    return each
+
+
+def run_ingest(files: DataFrame, lake: Lake, checkpoint: str, report: bool = False) -> None:
+    """Process every file available now, then stop; resumes from ``checkpoint``."""
     query = (
-        files.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, lake))
+        files.writeStream.foreachBatch(_each_batch(lake, report))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if report:
-        refresh_report(files.sparkSession, lake)
 
 
 def start_ingest(files: DataFrame, lake: Lake, checkpoint: str, interval: str = "1 minute", report: bool = False):
-    """Keep ingesting as files land (and refresh the report per batch when ``report``)."""
-    spark = files.sparkSession
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, lake)
-        if report:
-            refresh_report(spark, lake)
-
+    """Keep ingesting as files land, updating the report after each batch when ``report``."""
     return (
-        files.writeStream.foreachBatch(each)
+        files.writeStream.foreachBatch(_each_batch(lake, report))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=interval)
         .start()
     )
 
 
-def final_report(spark: SparkSession, name: str = "report.streaming_country_report") -> DataFrame:
-    """The published report in report order."""
+def final_report(spark: SparkSession, name: str = REPORT_TABLE) -> DataFrame:
+    """The published report in report order.
+
+    The stream registers the table from its own cloned session, so this session's
+    cached view of the table is refreshed first.
+    """
+    spark.catalog.refreshTable(name)
     return spark.table(name).orderBy(F.desc_nulls_last("avg_value_to_performance_ratio"))

@@ -1,3 +1,4 @@
+import math
 import os
 
 
@@ -18,6 +19,15 @@ def _stage(root, listing):
         os.utime(target, (when.timestamp(), when.timestamp()))
 
 
+def _same_report(got, expected):
+    a = {r[0]: r for r in got.collect()}
+    b = {r[0]: r for r in expected.collect()}
+    assert a.keys() == b.keys() and a
+    for key in a:
+        for x, y in zip(a[key][1:], b[key][1:]):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12)
+
+
 def test_stream_restart_takes_each_file_once(spark, scratch):
     listing = odd_listing()
     stage, lake, checkpoint = f"{scratch}/landing", Lake(f"{scratch}/lake"), f"{scratch}/checkpoint"
@@ -30,7 +40,7 @@ def test_stream_restart_takes_each_file_once(spark, scratch):
     got = landing.raw_zone(spark, lake)
     assert got.count() == sum(rows.values())
     batch = daily_refresh(spark.createDataFrame(listing, LISTING_SCHEMA), Lake(f"{scratch}/batch"))
-    assert [tuple(r) for r in landing.final_report(spark).collect()] == [tuple(r) for r in batch.collect()]
+    _same_report(landing.final_report(spark), batch)
     paths = {r.path for r in spark.read.parquet(lake.path("raw", "quarantine")).collect()}
     assert paths == {p for p, _ in quarantined}
 
@@ -50,4 +60,4 @@ def test_continuous_ingest_keeps_report_current(spark, scratch):
         query.stop()
     assert first > 0
     batch = daily_refresh(spark.createDataFrame(listing, LISTING_SCHEMA), Lake(f"{scratch}/batch"))
-    assert [tuple(r) for r in landing.final_report(spark).collect()] == [tuple(r) for r in batch.collect()]
+    _same_report(landing.final_report(spark), batch)
