@@ -9,6 +9,7 @@ the same state as one clean run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -144,30 +145,51 @@ def parquet_name(csv_path: str) -> str:
     return csv_path[: -len(".csv")] + ".parquet"
 
 
-def csv_to_parquet(landed: DataFrame, path: str, dest: str, columns: Sequence[str] = PLAYER_COLUMNS) -> str:
+def csv_to_parquet(landed: DataFrame, path: str, dest: str, columns: Sequence[str] = PLAYER_COLUMNS,
+                   types: dict[str, str] | None = None) -> str:
     """Convert one landed CSV file into a Parquet dataset under ``dest``; returns its location.
 
-    Types are inferred from this file alone. Anything not ending in ``.csv`` is
-    refused before anything is written.
+    Types are inferred from this file alone unless given. Anything not ending in
+    ``.csv`` is refused before anything is written.
     """
     target = f"{dest.rstrip('/')}/{parquet_name(path)}"
     one = landed.where(F.col("path") == F.lit(path))
     lines = L.well_formed(L.data_lines(L.with_header(one, columns)))
-    write_snapshot(lines.select(*typed_columns(infer_types(lines, columns))), target)
+    write_snapshot(lines.select(*typed_columns(types or infer_types(lines, columns))), target)
     return target
 
 
 def convert_landed_csv(landed: DataFrame, dest: str, parallel: int = 8) -> DataFrame:
     """Convert every landed ``.csv`` file; read all datasets back with their source path.
 
-    Each file's types are inferred on their own, so each conversion is its own
-    Spark job; ``parallel`` jobs are submitted at once. The path list is file
-    metadata only, never file contents.
+    The files are parsed once into field texts, written under the shared folder
+    partitioned by source path. Types are then inferred per file in one grouped
+    job, and each file is written as its own dataset (its own schema and location)
+    from its own partition, so each write is a small Spark job; ``parallel`` jobs
+    are submitted at once. Only file metadata reaches the driver, never contents.
     """
     spark = landed.sparkSession
-    paths = [r[0] for r in L.csv_only(landed).select("path").collect()]
+    columns = list(PLAYER_COLUMNS)
+    lines = L.well_formed(L.data_lines(L.with_header(L.csv_only(landed), columns)))
+    texts = lines.select("path", *[utf8_text(L.as_bytes(L.field(c))).alias(c) for c in columns])
+    staged_path = f"{job_dir(spark, 'materialized')}/csv_fields-{uuid.uuid4().hex}"
+    texts.write.partitionBy("path").parquet(staged_path)
+    staged = spark.read.parquet(staged_path).withColumn("path", F.col("path").cast("string"))
+    per_file = staged.groupBy("path").agg(*[F.max(F.when(_present(F.col(c)), _kind(F.col(c)))).alias(c)
+                                            for c in columns])
+    kinds = {0: "bigint", 1: "double"}
+    types = {r["path"]: {c: kinds.get(r[c], "string") for c in columns} for r in per_file.collect()}
+
+    def convert(path: str) -> tuple[str, str]:
+        target = f"{dest.rstrip('/')}/{parquet_name(path)}"
+        rows = staged.where(F.col("path") == F.lit(path))
+        cast = [F.col(c).alias(c) if t == "string" else F.when(_present(F.col(c)), F.col(c).try_cast(t)).alias(c)
+                for c, t in types[path].items()]
+        write_snapshot(rows.select(*cast), target)
+        return path, target
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        targets = list(pool.map(lambda p: (p, csv_to_parquet(landed, p, dest)), paths))
+        targets = list(pool.map(convert, sorted(types)))
     schema = player_schema(names_as_bytes=False)
     parts = []
     for src, target in targets:
