@@ -3,11 +3,11 @@ steps exposed on their own, per-group rankings and the report variants."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutlake.functions.money import lenient_float, parse_money, parse_money_decimal_aware, strip_chars
-from scoutlake.functions.scoring import weighted_sum
+from scoutlake.functions.scoring import ratio, weighted_sum
 from scoutlake.operators.bounds import bounds, minmax_normalize
 from scoutlake.operators.cleaning import distinct_rows, project, repair_latin1, to_text
 from scoutlake.operators.grouping import (
@@ -184,25 +184,37 @@ def value_report_decimal_aware_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def score_weight_sensitivity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each country's mean ratio and rank under the standard and under equal weights."""
-    raw = _players(spark, tables_dir)
-
-    def ranked(spec, suffix):
-        report = value_report(player_scores(raw, spec), ordered=False)
-        order = [F.desc_nulls_last("avg_value_to_performance_ratio"), _asc("country")]
-        return with_position(report, order, f"rank_{suffix}").select(
-            F.col("country").alias(f"country_{suffix}"),
-            F.col("avg_value_to_performance_ratio").alias(f"ratio_{suffix}"),
-            f"rank_{suffix}",
-        )
-
-    ref = ranked(PLAYER_SPEC, "reference")
-    eq = ranked(EQUAL_WEIGHTS_SPEC, "equal")
-    joined = ref.join(eq, ref["country_reference"].eqNullSafe(eq["country_equal"]), "full")
-    return joined.select(
-        F.coalesce("country_reference", "country_equal").alias("country"),
-        "ratio_reference", "ratio_equal", "rank_reference", "rank_equal",
+    """Each country's mean ratio and rank under the standard and under equal weights.
+
+    Both weightings share one scan, one set of bounds and one rescaling: every kept
+    row carries both scores, is exploded into one row per weighting, and each
+    weighting's entries are deduplicated and averaged in the same aggregates.
+    """
+    kept = kept_players(_players(spark, tables_dir))
+    ratings = list(SCORED_RATINGS)
+    base = kept.select("player", "country", "club", "value", *ratings)
+    normalized = minmax_normalize(base, ratings).select(
+        "player", "country", "club", parse_money("value").alias("value"),
+        weighted_sum(PLAYER_SPEC.weights).alias("__reference"),
+        weighted_sum(EQUAL_WEIGHTS_SPEC.weights).alias("__equal"),
+    )
+    variants = F.array(
+        F.struct(F.lit("reference").alias("weighting"), F.col("__reference").alias("composite_score")),
+        F.struct(F.lit("equal").alias("weighting"), F.col("__equal").alias("composite_score")),
+    )
+    long = normalized.select("player", "country", "club", "value", F.inline(variants))
+    long = long.withColumn("value_to_performance_ratio", ratio("value", "composite_score"))
+    entries = long.distinct()
+    report = entries.groupBy("weighting", "country").agg(F.avg("value_to_performance_ratio").alias("ratio"))
+    order = Window.partitionBy("weighting").orderBy(F.desc_nulls_last("ratio"), _asc("country"))
+    ranked = report.withColumn("rank", F.row_number().over(order).cast("bigint"))
+    wide = ranked.groupBy("country").agg(
+        F.max(F.when(F.col("weighting") == "reference", F.col("ratio"))).alias("ratio_reference"),
+        F.max(F.when(F.col("weighting") == "equal", F.col("ratio"))).alias("ratio_equal"),
+        F.max(F.when(F.col("weighting") == "reference", F.col("rank"))).alias("rank_reference"),
+        F.max(F.when(F.col("weighting") == "equal", F.col("rank"))).alias("rank_equal"),
     )
+    return wide
 
 
 def score_distribution_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
