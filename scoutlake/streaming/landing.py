@@ -103,9 +103,13 @@ def update_report(spark: SparkSession, lake: Lake, batch_id: int, name: str = RE
     fresh = _kept(raw.where(F.col("batch_id").isin(pending)).select("batch_id", *PLAYER_COLUMNS))
     (bounds(fresh, SCORED_RATINGS, by=["batch_id"]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/bounds"))
-    history = spark.read.parquet(f"{state}/bounds").where(F.col("batch_id") <= batch_id)
-    totals = history.agg(*[F.min(f"min_{c}").alias(f"min_{c}") for c in SCORED_RATINGS],
-                         *[F.max(f"max_{c}").alias(f"max_{c}") for c in SCORED_RATINGS])
+    if _batches(spark, f"{state}/bounds"):
+        history = spark.read.parquet(f"{state}/bounds").where(F.col("batch_id") <= batch_id)
+        totals = history.agg(*[F.min(f"min_{c}").alias(f"min_{c}") for c in SCORED_RATINGS],
+                             *[F.max(f"max_{c}").alias(f"max_{c}") for c in SCORED_RATINGS])
+    else:
+        # No batch has kept rows yet: bounds over nothing, one row of NULLs.
+        totals = bounds(fresh, SCORED_RATINGS)
     # The whole-data bounds as two rows of rating values: scoring takes its bounds over them.
     edges = totals.select(*[F.col(f"min_{c}").alias(c) for c in SCORED_RATINGS]).unionByName(
         totals.select(*[F.col(f"max_{c}").alias(c) for c in SCORED_RATINGS]))

@@ -61,3 +61,19 @@ def test_continuous_ingest_keeps_report_current(spark, scratch):
     assert first > 0
     batch = daily_refresh(spark.createDataFrame(listing, LISTING_SCHEMA), Lake(f"{scratch}/batch"))
     _same_report(landing.final_report(spark), batch)
+
+
+def test_report_survives_batches_without_data(spark, scratch):
+    import datetime as dt
+
+    listing = odd_listing()
+    note = [r for r in listing if r[0].endswith(".txt")][0]
+    early = dt.datetime(2026, 6, 30, 8, 0, tzinfo=dt.timezone.utc)
+    stage, lake, checkpoint = f"{scratch}/landing", Lake(f"{scratch}/lake"), f"{scratch}/checkpoint"
+    _stage(stage, [(note[0], early, note[2], note[3])])
+    landing.run_ingest(landing.landing_stream(spark, stage, max_files_per_trigger=1), lake, checkpoint, report=True)
+    assert landing.final_report(spark).count() == 0
+    _stage(stage, listing)
+    landing.run_ingest(landing.landing_stream(spark, stage, max_files_per_trigger=2), lake, checkpoint, report=True)
+    batch = daily_refresh(spark.createDataFrame(listing, LISTING_SCHEMA), Lake(f"{scratch}/batch"))
+    _same_report(landing.final_report(spark), batch)
