@@ -169,6 +169,9 @@ def convert_landed_csv(landed: DataFrame, dest: str, parallel: int = 8) -> DataF
     are submitted at once. Only file metadata reaches the driver, never contents.
     """
     spark = landed.sparkSession
+    schema = player_schema(names_as_bytes=False)
+    if not L.csv_only(landed).select("path").limit(1).collect():
+        return spark.createDataFrame([], T.StructType([T.StructField("source_path", T.StringType()), *schema.fields]))
     columns = list(PLAYER_COLUMNS)
     lines = L.well_formed(L.data_lines(L.with_header(L.csv_only(landed), columns)))
     texts = lines.select("path", *[utf8_text(L.as_bytes(L.field(c))).alias(c) for c in columns])
@@ -190,7 +193,6 @@ def convert_landed_csv(landed: DataFrame, dest: str, parallel: int = 8) -> DataF
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         targets = list(pool.map(convert, sorted(types)))
-    schema = player_schema(names_as_bytes=False)
     parts = []
     for src, target in targets:
         df = spark.read.parquet(target)

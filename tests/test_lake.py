@@ -70,3 +70,13 @@ def test_daily_refresh_is_repeatable(spark, scratch):
     rows, quarantined = brute_force(odd_listing())
     assert spark.table("raw.player_stats").count() == sum(rows.values())
     assert spark.table("raw.quarantine").count() == 1
+
+
+def test_daily_refresh_without_csv_files(spark, scratch):
+    from tests.landing import listing_row
+
+    listing = spark.createDataFrame([listing_row("landing/day=2026-07-01/note.txt", b"note")], LISTING_SCHEMA)
+    report = ingest.daily_refresh(listing, Lake(scratch))
+    assert report.count() == 0
+    assert report.columns == ["country", "avg_composite_score", "avg_value_to_performance_ratio"]
+    assert spark.table("raw.player_stats").count() == 0

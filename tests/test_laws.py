@@ -95,3 +95,9 @@ def test_csv_to_parquet_refuses_other_files_and_overwrites(spark, scratch):
     assert second.count() == 3
     assert {r.source_path for r in second.collect()} == {"landing/day=2026-07-01/a.csv"}
     assert spark.read.parquet(f"{scratch}/landing/day=2026-07-01/a.parquet").count() == 3
+
+
+def test_csv_to_parquet_without_csv_files(spark, scratch):
+    listing = spark.createDataFrame([listing_row("landing/day=2026-07-01/note.txt", b"note")], LISTING_SCHEMA)
+    out = ingest.convert_landed_csv(listing, scratch)
+    assert out.count() == 0 and out.columns[0] == "source_path" and len(out.columns) == 42
