@@ -21,3 +21,11 @@ def with_row(docs: DataFrame, **columns) -> DataFrame:
     """
     return docs.select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"),
                        *[column.alias(name) for name, column in columns.items()])
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
