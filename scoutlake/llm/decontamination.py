@@ -209,6 +209,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
 def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The documents that repeat no test item, with their own columns."""
+    columns, schema = docs.columns, docs.schema
 
     def keeper(index: Index):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,13 +218,13 @@ def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
                 for part in blocks(pa.RecordBatch.from_arrays(batch.columns, names=names), names[-1], 1 << 19):
                     clean = np.ones(part.num_rows, bool)
                     clean[[t for t, _ in _leaks(part.column(names[-1]), index)]] = False
-                    yield pa.RecordBatch.from_arrays(part.columns[:-1], names=docs.columns).filter(pa.array(clean))
+                    yield pa.RecordBatch.from_arrays(part.columns[:-1], names=columns).filter(pa.array(clean))
 
         return keep
 
     for index in _indexes(items, item_id, item_text):
         lowered = F.lower(F.coalesce(docs[text], F.lit(""))).alias("lowered text")
-        docs = docs.select(*[docs[f"`{c}`"] for c in docs.columns], lowered).mapInArrow(keeper(index), docs.schema)
+        docs = docs.select(*[docs[f"`{c}`"] for c in columns], lowered).mapInArrow(keeper(index), schema)
     return docs
 
 

@@ -122,7 +122,9 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) ->
 
 def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that pass, with their own columns."""
-    return judge(docs, text, rules).where("kept").select("row.*")
+    # The row number keeps the filter above the counts; below them it would compute them again and again.
+    judged = judge(docs, text, rules).select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return judged.where("kept AND number >= 0").select("row.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
