@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # Characters removed before reading an amount: the currency sign and both grouping marks.
 MONEY_CHARS = "$,."
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 # Digits with an optional decimal point, for when the point is kept.
-_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

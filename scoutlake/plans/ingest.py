@@ -21,7 +21,7 @@ from scoutlake.functions.money import lenient_float
 from scoutlake.functions.text import path_day, utf8_text
 from scoutlake.operators.cleaning import to_text
 from scoutlake.plans.scoring import kept_players, score_entities, value_report
-from scoutlake.schema import PLAYER_COLUMNS, SCORED_RATINGS, player_schema
+from scoutlake.schema import INTEGER_COLUMNS, PLAYER_COLUMNS, SCORED_RATINGS, player_schema
 from scoutlake.sources import landed as L
 from scoutlake.sources.archives import csv_members
 from scoutlake.sources.lake import as_view, publish, write_snapshot
@@ -111,12 +111,17 @@ def header_names(files: DataFrame) -> list[str]:
     return known + sorted(names - set(known))
 
 
+def _default_type(column: str, kind: int | None) -> str:
+    """Text, but a column without any value keeps the type that player exports give it."""
+    return "bigint" if kind is None and column in INTEGER_COLUMNS else "string"
+
+
 def infer_types(lines: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """Per column: bigint if every present value is an integer, double if a number, else string."""
     texts = {c: utf8_text(L.as_bytes(L.field(c))) for c in columns}
     row = lines.agg(*[F.max(F.when(_present(t), _kind(t))).alias(c) for c, t in texts.items()]).first()
     kinds = {0: "bigint", 1: "double"}
-    return {c: kinds.get(row[c], "string") for c in columns}
+    return {c: kinds.get(row[c], _default_type(c, row[c])) for c in columns}
 
 
 def typed_columns(types: dict[str, str]) -> list:
@@ -181,7 +186,7 @@ def convert_landed_csv(landed: DataFrame, dest: str, parallel: int = 8) -> DataF
     per_file = staged.groupBy("path").agg(*[F.max(F.when(_present(F.col(c)), _kind(F.col(c)))).alias(c)
                                             for c in columns])
     kinds = {0: "bigint", 1: "double"}
-    types = {r["path"]: {c: kinds.get(r[c], "string") for c in columns} for r in per_file.collect()}
+    types = {r["path"]: {c: kinds.get(r[c], _default_type(c, r[c])) for c in columns} for r in per_file.collect()}
 
     def convert(path: str) -> tuple[str, str]:
         target = f"{dest.rstrip('/')}/{parquet_name(path)}"
@@ -300,7 +305,7 @@ def retype_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retype_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed zone with value as a lenient 32-bit float, exposed as a session view."""
     return retype(read_input(spark, tables_dir, "player_stats"), Lake(job_dir(spark, "retype_numeric")),
-                  table="typed.updated_types_numeric", numeric_value=True, view="updated_types_numeric")
+                  table="typed.updated_types_numeric", files=None, numeric_value=True, view="updated_types_numeric")
 
 
 def daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ club-by-country price matrices, and how late files move a day's report."""
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def late_file_drift(landed: DataFrame) -> DataFrame:
     )
 
 
-# Age bands of the value report: [lower, upper) bounds in years, in order.
-AGE_BANDS = ((0, 21, "under 21"), (21, 25, "21-24"), (25, 29, "25-28"), (29, 33, "29-32"), (33, 200, "33 and over"))
+# Age bands of the value report: [lower, upper) bounds in years, in order; the last is open.
+AGE_BANDS = ((0, 21, "under 21"), (21, 25, "21-24"), (25, 29, "25-28"), (29, 33, "29-32"), (33, inf, "33 and over"))
 
 
 def age_band(age: str = "age"):

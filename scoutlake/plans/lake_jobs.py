@@ -51,7 +51,7 @@ def external_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retype into typed.updated_types, then load the table by its qualified name."""
-    retype(_players(spark, tables_dir), Lake(job_dir(spark, "catalog_table_scan")))
+    retype(_players(spark, tables_dir), Lake(job_dir(spark, "catalog_table_scan")), files=None)
     return spark.table("typed.updated_types")
 
 

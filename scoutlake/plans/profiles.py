@@ -74,10 +74,10 @@ def value_format(c: str = "value"):
     v = F.col(c)
     return (
         F.when(v.isNull(), "null")
-        .when(v.rlike(r"[.,][0-9]{2}$"), "cents")
-        .when(v.rlike(r"^\$[0-9]{1,3}(\.[0-9]{3})+$"), "dot_grouped")
-        .when(v.rlike(r"^\$[0-9]{1,3}(,[0-9]{3})+$"), "comma_grouped")
-        .when(v.rlike(r"^\$[0-9]+$"), "plain")
+        .when(v.rlike(r"[.,][0-9]{2}\z"), "cents")
+        .when(v.rlike(r"^\$[0-9]{1,3}(\.[0-9]{3})+\z"), "dot_grouped")
+        .when(v.rlike(r"^\$[0-9]{1,3}(,[0-9]{3})+\z"), "comma_grouped")
+        .when(v.rlike(r"^\$[0-9]+\z"), "plain")
         .otherwise("other")
     )
 

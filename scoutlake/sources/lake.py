@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutlake.sources.tables import job_dir
+
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -27,14 +29,22 @@ def write_snapshot(df: DataFrame, path: str, files: int | None = None) -> None:
     the upstream stage parallel (a coalesce would pull it into ``files`` tasks);
     None leaves one file per task. Writing onto a location that ``df`` reads from
     is refused before anything is deleted.
+
+    The rows are first written aside, in the shared folder, and replace the old ones
+    only once all of them exist: a failing computation leaves the old snapshot as it was,
+    and an input that is only read through a cache or a subquery is never lost.
     """
     spark = df.sparkSession
     target = qualified_path(spark, path)
     for f in df.inputFiles():
         if _inside(qualified_path(spark, f), target):
             raise ValueError(f"refusing to overwrite {path}: the snapshot reads from it")
-    out = df if files is None else df.repartition(files)
-    out.write.mode("overwrite").parquet(path)
+    aside = job_dir(spark, "snapshots", fresh=True)
+    df.write.parquet(aside)
+    rows = spark.read.schema(df.schema).parquet(aside)
+    (rows if files is None else rows.repartition(files)).write.mode("overwrite").parquet(path)
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(aside)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

@@ -22,8 +22,8 @@ from scoutlake.functions.text import utf8_text
 from scoutlake.schema import BYTE_COLUMNS, INTEGER_COLUMNS, PLAYER_COLUMNS
 
 BYTE_CHARSET = "ISO-8859-1"
-# A comma is a separator when an even number of quotes follows it on the line.
-_QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separating comma while a line is split; the one-byte charset never decodes to it.
+_SEPARATOR = "\u0100"
 # Integer fields that mean "missing".
 INTEGER_MISSING = ("", "NA")
 
@@ -36,10 +36,11 @@ def strip_cr(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Fields of one CSV line (without its line end), quotes removed and unescaped.
 
-    Lines without a quote take the plain split; only quoted lines pay for the
-    quote-aware pattern.
+    Cut at its quotes, a line has its separating commas in every other piece, the
+    first included. Lines without a quote take the plain split.
     """
-    raw = F.when(F.instr(line, '"') > 0, F.split(line, _QUOTE_AWARE_COMMA, -1)).otherwise(F.split(line, ",", -1))
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_SEPARATOR))).otherwise(p))
+    raw = F.when(F.instr(line, '"') > 0, F.split(F.array_join(pieces, '"'), _SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

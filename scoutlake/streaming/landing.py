@@ -41,13 +41,13 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     """Files under ``root`` as a stream of (path, modification_time, length, content).
 
     Paths are relative to ``root``. Files are taken oldest first by modification time;
-    late files are taken whenever they appear.
+    late files are taken whenever they appear, however old they are.
     """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "1000000d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
