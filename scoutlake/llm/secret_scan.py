@@ -32,7 +32,7 @@ TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 #: A token is reported when it is e^12 times likelier as a random string.
 LEAST_RATIO = 12.0
 #: Documents whose words serve as samples of ordinary identifiers, at most.
-SAMPLE_DOCUMENTS = 2000
+SAMPLE_DOCUMENTS = 200
 #: Random strings generated for each alphabet.
 SAMPLE_STRINGS = 4000
 KINDS = [*FORMATS, "random"]
