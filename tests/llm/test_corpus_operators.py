@@ -189,3 +189,16 @@ def test_language_model_slope_and_base_score(spark, data_dir):
     for i, own in texts.items():
         assert found.base_score[i] == pytest.approx(sum(np.log10(counts[w] + 1) - whole for w in own))
         assert found.n_known[i] == sum(counts[w] > 0 for w in own)
+
+
+def test_language_model_beats_word_frequencies_on_held_out_documents(spark, data_dir):
+    found = language_model.scored_documents(spark, str(data_dir / "sf0.01")).where("held_out")
+    base, model = found.selectExpr("sum(base_score)", "sum(score)").first()
+    assert model > base
+
+
+def test_shares_of_words_in_their_unit_add_up_to_one():
+    counts = np.random.default_rng(3).integers(0, 50, 400)
+    unit, share, _ = language_model.units(counts)
+    assert np.allclose(np.bincount(unit[:400], (counts + 1) * np.exp(share[:400])), 1)
+    assert np.all(unit[400:] == unit[:400] + language_model.UNITS) and not share[400:].any()
