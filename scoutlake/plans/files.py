@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.functions.text import path_day, utc_date, utf8_text
-from scoutlake.schema import PLAYER_COLUMNS
+from scoutlake.schema import INTEGER_COLUMNS, PLAYER_COLUMNS
 from scoutlake.sources import landed as L
 from scoutlake.sources.archives import archive_members
 from scoutlake.sources.tables import read_input
@@ -80,7 +80,7 @@ def header_validation(landed: DataFrame, schema=PLAYER_COLUMNS) -> DataFrame:
 
 
 def malformed_lines(landed: DataFrame) -> DataFrame:
-    """Every CSV data line whose field count differs from its header's."""
+    """Every CSV data line whose field count differs from its header's, or that has other text in an integer column."""
     return L.quarantine_rows(L.parse_landed(landed))
 
 
@@ -102,10 +102,10 @@ def quarantine_summary(landed: DataFrame) -> DataFrame:
 
 
 def _line_counts(text_col: str = "__text"):
-    """Per file, from its text alone: non-empty data lines and well-formed ones."""
+    """Per file, from its text alone: non-empty data lines and loadable ones."""
     lines = F.transform(F.split(F.col(text_col), "\n", -1), L.strip_cr)
     data = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda s: s != "")
-    loaded = F.filter(data, lambda s: F.size(L.split_fields(s)) == F.col("__expected"))
+    loaded = F.filter(data, lambda s: F.exists(F.array(L.split_fields(s)), L.is_loadable))
     return data, loaded
 
 
@@ -114,7 +114,7 @@ def ingest_reconciliation(landed: DataFrame) -> DataFrame:
 
     Counted inside each file's row with array functions, so no shuffle is needed.
     """
-    files = L.with_header(L.csv_only(landed), columns=())
+    files = L.with_header(L.csv_only(landed), columns=INTEGER_COLUMNS)
     data, loaded = _line_counts()
     counted = files.select("path", F.size(data).cast("bigint").alias("data_lines"),
                            F.size(loaded).cast("bigint").alias("loaded"))

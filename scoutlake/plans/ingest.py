@@ -55,14 +55,14 @@ class Lake:
 
 def load_csv_lines(lines: DataFrame, lake: Lake, table: str, quarantine: str,
                    keys: Sequence[str] = ("path",), files: int | None = None) -> DataFrame:
-    """Write well-formed lines as raw player rows and malformed ones to quarantine.
+    """Write lines that fit the player schema as raw player rows and all others to quarantine.
 
     Both outputs come from one parse, persisted for the two writes.
     """
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lake.publish(L.quarantine_rows(lines, keys), quarantine, files)
-        return lake.publish(L.well_formed(lines).select(*L.raw_player_columns()), table, files)
+        return lake.publish(L.loadable(lines).select(*L.raw_player_columns()), table, files)
     finally:
         lines.unpersist()
 
@@ -88,7 +88,7 @@ def archive_ingest(archives: DataFrame, lake: Lake, table: str = "raw.player_sta
 
 def zip_csv_scan(archives: DataFrame) -> DataFrame:
     """CSV members of zip archives as one table with the declared player schema (text names)."""
-    return L.well_formed(archive_lines(archives)).select(*L.text_player_columns())
+    return L.loadable(archive_lines(archives)).select(*L.text_player_columns())
 
 
 # Reading CSV with inferred types -----------------------------------------------------
@@ -172,21 +172,27 @@ def convert_landed_csv(landed: DataFrame, dest: str, parallel: int = 8) -> DataF
     job, and each file is written as its own dataset (its own schema and location)
     from its own partition, so each write is a small Spark job; ``parallel`` jobs
     are submitted at once. Only file metadata reaches the driver, never contents.
+    A file without data lines gives an empty dataset.
+
+    Reading back takes one scan for each set of column types that occurs. A column gets the
+    widest type that any file gives it, so no value is cut.
     """
     spark = landed.sparkSession
     schema = player_schema(names_as_bytes=False)
-    if not L.csv_only(landed).select("path").limit(1).collect():
+    paths = [r["path"] for r in L.csv_only(landed).select("path").distinct().collect()]
+    if not paths:
         return spark.createDataFrame([], T.StructType([T.StructField("source_path", T.StringType()), *schema.fields]))
     columns = list(PLAYER_COLUMNS)
     lines = L.well_formed(L.data_lines(L.with_header(L.csv_only(landed), columns)))
     texts = lines.select("path", *[utf8_text(L.as_bytes(L.field(c))).alias(c) for c in columns])
     staged_path = f"{job_dir(spark, 'materialized')}/csv_fields-{uuid.uuid4().hex}"
     texts.write.partitionBy("path").parquet(staged_path)
-    staged = spark.read.parquet(staged_path).withColumn("path", F.col("path").cast("string"))
+    staged = spark.read.schema(texts.schema).parquet(staged_path)
     per_file = staged.groupBy("path").agg(*[F.max(F.when(_present(F.col(c)), _kind(F.col(c)))).alias(c)
                                             for c in columns])
     kinds = {0: "bigint", 1: "double"}
     types = {r["path"]: {c: kinds.get(r[c], _default_type(c, r[c])) for c in columns} for r in per_file.collect()}
+    types |= {path: {c: _default_type(c, None) for c in columns} for path in paths if path not in types}
 
     def convert(path: str) -> tuple[str, str]:
         target = f"{dest.rstrip('/')}/{parquet_name(path)}"
@@ -198,20 +204,27 @@ def convert_landed_csv(landed: DataFrame, dest: str, parallel: int = 8) -> DataF
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         targets = list(pool.map(convert, sorted(types)))
-    parts = []
-    for src, target in targets:
-        df = spark.read.parquet(target)
-        cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in schema.fields]
-        parts.append(df.select(F.lit(src).alias("source_path"), *cols))
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField("source_path", T.StringType()), *schema.fields]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for path, target in targets:
+        alike.setdefault(tuple(types[path].values()), []).append(target)
+    order = ["bigint", "double", "string"]
+    widest = [max(kinds, key=order.index) for kinds in zip(*alike, strict=True)]
+    out = None
+    for kinds, folders in alike.items():
+        df = spark.read.schema(", ".join(f"{c} {t}" for c, t in zip(columns, kinds, strict=True))).parquet(*folders)
+        part = df.select(_source_path(spark, dest), *[F.col(c).cast(t).alias(c) for c, t in zip(columns, widest, strict=True)])
+        out = part if out is None else out.unionByName(part)
     return out
 
 
+def _source_path(spark: SparkSession, dest: str):
+    """The CSV path of a row read from a dataset under ``dest``, from the place of its file."""
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = str(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dest).toUri().getPath()) + "/"
+    inside = F.substring(file, F.instr(file, root) + len(root), F.length(file))
+    return F.regexp_replace(inside, r"\.parquet/[^/]*\z", ".csv").alias("source_path")
+
+
 # Retyping --------------------------------------------------------------------------
 
 def retype(raw: DataFrame, lake: Lake, table: str = "typed.updated_types", files: int | None = 1,
@@ -252,7 +265,7 @@ def daily_report_history(landed: DataFrame) -> DataFrame:
     Bounds, deduplication and means are taken per day in one job: bounds are a
     grouped aggregate joined on the day, not one job per day.
     """
-    lines = L.well_formed(L.parse_landed(landed, keys=("path",)))
+    lines = L.loadable(L.parse_landed(landed, keys=("path",)))
     rows = lines.select(path_day(F.col("path")).alias("day"), *L.raw_player_columns())
     # Bounds and scores both read the kept rows; writing them once as a table in the
     # shared folder parses the files once and cuts the lineage.

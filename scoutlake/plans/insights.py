@@ -63,7 +63,7 @@ def late_file_drift(landed: DataFrame) -> DataFrame:
     A file is on time when it landed (UTC date) on the day its path names. Both
     reports are per-day reports (bounds, deduplication and means within the day).
     """
-    lines = L.well_formed(L.parse_landed(landed.withColumn("__on_time", utc_date("modification_time")
+    lines = L.loadable(L.parse_landed(landed.withColumn("__on_time", utc_date("modification_time")
                                                            <= path_day(F.col("path"))), keys=("path", "__on_time")))
     rows = lines.select(path_day(F.col("path")).alias("day"), "__on_time", *L.raw_player_columns())
     kept = kept_players(report_input(rows)).select("day", "__on_time", "player", "country", "club", "value",

@@ -121,11 +121,25 @@ def text_player_columns() -> list[Column]:
 
 
 def well_formed(lines: DataFrame) -> DataFrame:
+    """Lines with as many fields as their header."""
     return lines.where(F.col("field_count") == F.col("__expected"))
 
 
+def is_loadable(fields: Column) -> Column:
+    """Whether a line has as many fields as its header, and integers (or nothing) in all integer columns."""
+    integers = F.array(*[F.get(fields, F.col(f"__pos_{c}") - 1) for c in INTEGER_COLUMNS])
+    unreadable = F.exists(integers, lambda f: f.isNotNull() & ~f.isin(*INTEGER_MISSING) & f.try_cast("bigint").isNull())
+    return (F.size(fields) == F.col("__expected")) & ~unreadable
+
+
+def loadable(lines: DataFrame) -> DataFrame:
+    """Lines that fit the player schema without loss."""
+    return lines.where(is_loadable(F.col("fields")))
+
+
 def malformed(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("field_count") != F.col("__expected"))
+    """Lines that a load has to set aside."""
+    return lines.where(~is_loadable(F.col("fields")))
 
 
 def quarantine_rows(lines: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:

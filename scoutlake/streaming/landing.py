@@ -66,7 +66,7 @@ def _write_batch(batch: DataFrame, batch_id: int, lake: Lake) -> None:
     lines = L.parse_landed(batch.select(*LANDED_COLUMNS)).persist()
     try:
         write_snapshot(L.quarantine_rows(lines), f"{lake.path('raw', 'quarantine')}/batch_id={batch_id}")
-        rows = L.well_formed(lines).select(*L.raw_player_columns())
+        rows = L.loadable(lines).select(*L.raw_player_columns())
         write_snapshot(rows, f"{lake.path('raw', 'player_stats')}/batch_id={batch_id}")
     finally:
         lines.unpersist()

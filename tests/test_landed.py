@@ -168,3 +168,28 @@ def test_reconciliation_law_on_landed_table(spark, data_dir):
     assert sum(r.loaded for r in rec) == L.well_formed(lines).count()
     assert sum(r.quarantined for r in rec) == L.malformed(lines).count()
     assert all(r.data_lines == r.loaded + r.quarantined for r in rec)
+
+
+def test_unreadable_integers_are_quarantined(spark):
+    rows = [player_values(i) for i in range(4)]
+    rows[1]["height"], rows[2]["weight"], rows[3]["age"] = "18x", "1.5", "NA"
+    df = spark.createDataFrame([listing_row("landing/day=2026-07-01/a.csv", csv_file(rows))], LISTING_SCHEMA)
+    lines = L.parse_landed(df)
+    assert sorted(r.line_number for r in audits.malformed_lines(df).collect()) == [3, 4]
+    assert L.loadable(lines).count() == 2
+    assert [(r.loaded, r.quarantined) for r in audits.ingest_reconciliation(df).collect()] == [(2, 2)]
+
+
+def test_conversion_keeps_decimals_and_files_without_lines(spark, scratch):
+    whole, part = [player_values(1)], [player_values(2)]
+    part[0]["weight"], part[0]["height"] = "1.5", ""
+    listing = spark.createDataFrame([
+        listing_row("landing/day=2026-07-01/a b+c%20.csv", csv_file(whole)),
+        listing_row("landing/day=2026-07-01/part.csv", csv_file(part)),
+        listing_row("landing/day=2026-07-02/header.csv", csv_file([]))], LISTING_SCHEMA)
+    found = {r.source_path: (r.weight, r.height) for r in ingest.convert_landed_csv(listing, scratch).collect()}
+    assert found == {"landing/day=2026-07-01/a b+c%20.csv": (float(whole[0]["weight"]), int(whole[0]["height"])),
+                     "landing/day=2026-07-01/part.csv": (1.5, None)}
+    assert spark.read.parquet(f"{scratch}/landing/day=2026-07-02/header.parquet").count() == 0
+    only_header = listing.where("path LIKE '%header.csv'")
+    assert ingest.convert_landed_csv(only_header, f"{scratch}-header").count() == 0
