@@ -5,7 +5,8 @@ as the best paths to all positions that a further piece could start from pass th
 boundary, everything before it is final and its ids are committed.
 
 No piece of the usual vocabularies holds a space after another character, so all paths meet
-at every word; the ids of words met before are then looked up instead of searched again.
+at every word. Words not met before are searched side by side, each within its own window; the
+ids of the others are looked up. Longer stretches without a space are searched one by one.
 Characters outside the vocabulary become byte pieces, so every text comes back
 exactly. A null text gives null ids, an empty one no ids. Repeated rows are encoded alike;
 an empty table gives an empty result.
@@ -28,6 +29,8 @@ from scoutlake.llm.tables import documents, free_name
 SPACE = "▁"
 #: Words whose ids a task remembers.
 REMEMBERED = 200_000
+#: Characters from which on a stretch is searched by itself and not remembered.
+SHORT = 64
 _BYTE_SCORE = -25.0
 
 
@@ -37,6 +40,15 @@ class Pieces:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces, self.byte_ids = pieces, byte_ids
         self.longest = max(map(len, pieces), default=1)
+        #: Score and ids of each piece, and of each beginning of one, which is no choice by itself.
+        self.starts: dict[str, tuple[float, tuple[int, ...]]] = {p[:n]: (-math.inf, ()) for p in pieces for n in range(1, len(p))}
+        self.starts |= {p: (score, (i,)) for p, (i, score) in pieces.items()}
+        #: The same as arrays: (beginning, next character) in order, where each leads, and scores and ids by beginning.
+        number = {"": 0} | {p: n for n, p in enumerate(self.starts, 1)}
+        keys = np.array([number[p[:-1]] << 21 | ord(p[-1]) for p in self.starts], np.int64)
+        order = np.argsort(keys)
+        self.steps = (keys[order], order + 1, np.array([-math.inf, *(score for score, _ in self.starts.values())]),
+                      np.array([0, *(ids[0] if ids else 0 for _, ids in self.starts.values())]))
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -66,58 +78,106 @@ class Encoder(dict):
         whole = any(SPACE in p for p in inner)
         lines = any("\n" in p for p in inner)
         self.stretches = re.compile("(?s).+" if whole else " *[^ ]+| +" if lines else "\n| *[^ \n]+| +").findall
+        self.mark = np.array([vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
+        return np.fromiter(segment(stretch.replace(" ", SPACE), self.vocabulary), np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as bytes. A literal space mark is written as bytes, to tell it from a space."""
+        parts = [[self.stretches(part) for part in (" " + text).split(SPACE)] if text else [] for text in texts]
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.fromiter(segment(stretch.replace(" ", SPACE), self.vocabulary), np.int32).tobytes()
-        if len(stretch) < 64:
-            self[stretch] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as bytes. A literal space mark is written as bytes, to tell it from a space."""
-        mark = np.array([self.vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-        parts = (" " + text).split(SPACE)
-        return mark.join(b"".join(map(self.__getitem__, self.stretches(part))) for part in parts) if text else b""
+        new = [s for s in {s for text in parts for part in text for s in part} if len(s) < SHORT and s not in self]
+        self.update(zip(new, segment_short([s.replace(" ", SPACE) for s in new], self.vocabulary), strict=True))
+        return [self.mark.join(b"".join(map(self.__getitem__, part)) for part in text) for text in parts]
+
+
+def segment_short(texts: list[str], vocabulary: Pieces) -> list[bytes]:
+    """What ``segment`` finds for each of many short texts, searched side by side."""
+    if not texts:
+        return []
+    keys, children, scores, ids = vocabulary.steps
+    chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    sizes = np.array([len(t) for t in texts])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    first = np.cumsum(sizes) - sizes
+    begin, state, edges = np.arange(len(chars)), np.zeros(len(chars), np.int64), []
+    odd = np.zeros(len(texts), bool)  # with characters that are no piece
+    for length in range(1, vocabulary.longest + 1):
+        wanted = state << 21 | chars[begin + length - 1]
+        slot = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        known = keys[slot] == wanted
+        if length == 1:
+            odd[owner[~known | (scores[children[slot]] == -math.inf)]] = True
+        begin, state = begin[known], children[slot[known]]
+        piece = scores[state] > -math.inf
+        edges.append((begin[piece], np.full(piece.sum(), length), state[piece]))
+        inside = begin + length < (first + sizes)[owner[begin]]
+        begin, state = begin[inside], state[inside]
+    begin, length, state = map(np.concatenate, zip(*edges, strict=True))
+    place = begin - first[owner[begin]]
+    order = np.argsort(place, kind="stable")
+    cuts = np.searchsorted(place[order], np.arange(sizes.max() + 1))
+    # A text has one position more than characters.
+    start, end, state = (begin + owner[begin])[order], (begin + owner[begin] + length)[order], state[order]
+    origin = first + np.arange(len(texts))
+    best = np.full(len(chars) + len(texts), -math.inf)
+    best[origin] = 0
+    back, last = np.zeros((2, len(best)), np.int64)
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):  # all texts advance by one character
+        total = best[start[low:high]] + scores[state[low:high]]
+        better = total > best[end[low:high]]
+        at = end[low:high][better]
+        best[at], back[at], last[at] = total[better], start[low:high][better], state[low:high][better]
+    on_path = np.zeros(len(best), bool)
+    at, of = (origin + sizes)[~odd], origin[~odd]
+    while len(at):
+        on_path[at] = True
+        at = back[at]
+        at, of = at[at > of], of[at > of]
+    found = ids[last[on_path]].astype(np.int32).tobytes()
+    cut = 4 * np.concatenate(([0], np.cumsum(on_path)))[np.append(origin, len(best))]
+    return [np.fromiter(segment(text, vocabulary), np.int32).tobytes() if strange else found[low:high]
+            for text, strange, low, high in zip(texts, odd.tolist(), cut[:-1].tolist(), cut[1:].tolist(), strict=True)]
 
 
 def segment(text: str, vocabulary: Pieces) -> Iterator[int]:
     """The ids of the highest-scoring segmentation, committed as soon as they are certain."""
-    pieces, longest = vocabulary.pieces, vocabulary.longest
+    starts, longest, size = vocabulary.starts, vocabulary.longest, len(text)
     base, score, back = 0, [0.0], [(0, ())]  # back: where the last piece began, and its ids
-
-    def path(end: int) -> list[int]:
+    for at in range(0, size, 2 * longest):
+        stop = min(size, at + 2 * longest)
+        new = min(size, stop + longest) + 1 - base - len(score)
+        score += [-math.inf] * new
+        back += [(0, ())] * new
+        for begin in range(at, stop):
+            reached = score[begin - base]
+            for end in range(begin + 1, min(size, begin + longest) + 1):
+                found = starts.get(text[begin:end])
+                if found is None:  # no piece begins like this
+                    break
+                if reached + found[0] > score[end - base]:
+                    score[end - base], back[end - base] = reached + found[0], (begin, found[1])
+            if text[begin] not in vocabulary.pieces:
+                raw = text[begin].encode()
+                if reached + _BYTE_SCORE * len(raw) > score[begin + 1 - base]:
+                    score[begin + 1 - base] = reached + _BYTE_SCORE * len(raw)
+                    back[begin + 1 - base] = begin, tuple(vocabulary.byte_ids[b] for b in raw)
+        # Every further path goes on from one of these positions.
+        alive = {end for end in range(stop, base + len(score)) if score[end - base] > -math.inf}
+        while len(alive) > 1:
+            last = max(alive)
+            alive.remove(last)
+            alive.add(back[last - base][0])
+        meet = end = alive.pop()
         steps = []
         while end > base:
             end, ids = back[end - base]
             steps.append(ids)
-        return [i for ids in reversed(steps) for i in ids]
-
-    for end in range(1, len(text) + 1):
-        best, step = -math.inf, None
-        for begin in range(max(base, end - longest), end):
-            found = pieces.get(text[begin:end])
-            if found and score[begin - base] + found[1] > best:
-                best, step = score[begin - base] + found[1], (begin, (found[0],))
-        if text[end - 1] not in pieces:
-            raw = text[end - 1].encode()
-            if score[end - 1 - base] + _BYTE_SCORE * len(raw) > best:
-                best, step = score[end - 1 - base] + _BYTE_SCORE * len(raw), (end - 1, tuple(vocabulary.byte_ids[b] for b in raw))
-        score.append(best)
-        back.append(step)
-        if (end - base) % (2 * longest) == 0:
-            alive = set(range(max(base, end - longest + 1), end + 1))
-            while len(alive) > 1:
-                last = max(alive)
-                alive.remove(last)
-                alive.add(back[last - base][0])
-            meet = alive.pop()
-            if meet > base:
-                yield from path(meet)
-                score, back, base = score[meet - base:], back[meet - base:], meet
-                back[0] = (base, ())
-    yield from path(len(text))
+        for ids in reversed(steps):
+            yield from ids
+        score, back, base = score[meet - base:], back[meet - base:], meet
 
 
 def decoder(vocabulary: Pieces):
@@ -134,8 +194,8 @@ def _append(docs: DataFrame, new: list[StructField], make) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = make()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
                 yield pa.RecordBatch.from_arrays([*part.columns, *made(part)], names=names)
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *new]))
@@ -150,7 +210,7 @@ def encode(docs: DataFrame, vocabulary: Pieces, text: str = "text", ids: str = "
 
         def ids_of(part: pa.RecordBatch) -> list[pa.Array]:
             texts = part.column(at).to_pylist()
-            found = [encoder.encode(t or "") for t in texts]
+            found = encoder.encode([t or "" for t in texts])
             offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found]))).astype(np.int32)
             missing = pa.array([t is None for t in texts], pa.bool_())
             return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)), mask=missing)]

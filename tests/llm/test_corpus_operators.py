@@ -129,6 +129,9 @@ def test_streamed_segmentation_is_the_best_one():
         for end in range(1, 61):
             best.append(max(best[at] + pieces[text[at:end]][1] for at in range(max(0, end - 4), end) if text[at:end] in pieces))
         assert sum(scores[i] for i in piece_codec.segment(text, vocabulary)) == pytest.approx(best[-1])
+        side_by_side = piece_codec.segment_short([text, text[:3], "a?" + text], vocabulary)
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in side_by_side] == [
+            list(piece_codec.segment(t, vocabulary)) for t in (text, text[:3], "a?" + text)]
 
 
 def test_posteriors_equal_a_plain_forward_backward():
