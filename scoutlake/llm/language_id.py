@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,13 @@ class Tagger:
         self.languages, self.places, self.weights = languages, places, weights
         self.changes = np.exp(changes - changes.max())
 
-    def emissions(self, word: str) -> np.ndarray:
-        known = [self.places[f] for f in features(word) if f in self.places]
-        scores = self.weights[known].sum(axis=0)
-        return np.exp(np.clip(scores - scores.max(), -30, 0))
+    def emissions(self, words: list[str]) -> np.ndarray:
+        """How well each word fits each language by its features alone; all alike for a word without known ones."""
+        lists = [[self.places[f] for f in features(w) if f in self.places] or [len(self.places)] for w in words]
+        sizes = np.array([len(x) for x in lists])
+        flat = np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum())
+        scores = np.add.reduceat(self.weights[flat], np.cumsum(sizes) - sizes, axis=0)
+        return np.exp(np.clip(scores - scores.max(axis=1, keepdims=True), -30, 0))
 
 
 def posteriors(emissions: np.ndarray, first: np.ndarray, changes: np.ndarray) -> np.ndarray:
@@ -136,6 +140,7 @@ def train(rows: list[tuple[str, str]], seed: int = 3) -> Tagger | None:
         for value, moment, slope in zip((weights, changes), moments, slopes, strict=True):
             moment += slope ** 2
             value += 0.3 * slope / np.sqrt(moment + 1e-6)
+    weights[-1] = 0
     return Tagger(languages, places, weights, changes)
 
 
@@ -148,32 +153,23 @@ def _samples(labelled: DataFrame) -> list[tuple[str, str]]:
 
 def identify(docs: DataFrame, tagger: Tagger | None, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of each document with lang_pred and score; ``docs`` has a column text."""
-    class Known(dict):
-        """Rows of the emission table for words met before."""
-
-        def __init__(self):
-            self.table = np.ones((1 << 10, len(tagger.languages)))
-
-        def __missing__(self, word: str) -> int:
-            place = self[word] = len(self)
-            if place == len(self.table):
-                self.table = np.concatenate((self.table, np.ones_like(self.table)))
-            self.table[place] = tagger.emissions(word)
-            return place
-
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Known() if tagger else None
+        known, table = {}, np.ones((0, len(tagger.languages) if tagger else 0))  # words met before, and their emissions
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [_letters((t or "").lower()) for t in part.column(len(keep)).to_pylist()]
                 first = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
                 names, scores = ["und"] * len(texts), np.zeros(len(texts))
-                if known is not None and first[-1]:
+                if tagger and first[-1]:
                     if len(known) > 300_000:
-                        known = Known()
+                        known, table = {}, table[:0]
+                    new = list({w for t in texts for w in t if w not in known})
+                    if new:
+                        table = np.concatenate((table, tagger.emissions(new)))
+                        known.update(zip(new, range(len(known), len(table)), strict=True))
                     places = np.fromiter((known[w] for t in texts for w in t), np.int64, first[-1])
-                    found = np.concatenate((np.zeros((1, len(tagger.languages))), np.cumsum(posteriors(known.table[places], first, tagger.changes), axis=0)))
+                    found = np.concatenate((np.zeros((1, len(tagger.languages))), np.cumsum(posteriors(table[places], first, tagger.changes), axis=0)))
                     mean = (found[first[1:]] - found[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
                     scores = np.clip(mean.max(axis=1), 0, 1)
                     names = [tagger.languages[i] if n else "und" for i, n in zip(mean.argmax(axis=1), np.diff(first), strict=True)]
