@@ -9,8 +9,8 @@ shingles of both.
 
 Equal texts are grouped first and sketched once. In every group of candidates, texts are
 compared with the most typical one instead of with each other, so thousands of copies
-cost thousands of comparisons, not millions. Groups that then still hold several classes are
-sketched again with longer, more selective sketches, and all remaining pairs are compared.
+cost thousands of comparisons, not millions. In groups that then still hold several classes, counting
+shingles rules out nearly all other pairs before any alignment, and never one that is close enough.
 
 A text without words (also null) is a class of its own. Case and punctuation do not
 count. Rows with repeated or null ids are told apart by position. An empty table gives an
@@ -35,9 +35,12 @@ from scoutlake.sources.tables import materialize
 WORDS = 5
 SIMILARITY = 0.8
 #: (shingles in a sketch, sketches). Texts at similarity 0.8 miss each other in all
-#: sketches with probability (1 - 0.8 ** 4) ** 24 = 3e-6, and 2e-4 for the second.
-COARSE = (4, 24)
-FINE = (16, 300)
+#: sketches with probability (1 - 0.8 ** 4) ** 24 = 3e-6.
+SKETCHES = (4, 24)
+#: A shingle in more texts than this is common. It decides only how pairs are ruled out, not which.
+COMMON = 10
+#: Texts of m and n shingles are near duplicates only if they share this part of m + n.
+_LEAST = SIMILARITY / (1 + SIMILARITY) - 1e-9
 
 
 def _labelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +143,52 @@ def _buckets(sketched: DataFrame) -> DataFrame:
     return rows.join(shared, ["band", "hash"])
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in blocks(batch, "text"):
+            values, starts = _labelled(part.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("root"), lists], names=["node", "root", "shingles"])
+
+
+def _possible(grouped: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts of different classes that may still be near duplicates.
+
+    ``grouped`` holds (band, hash, node, root) of the groups with several classes. Two texts share at
+    most the rare shingles found in both, plus as many common ones as the text with fewer of
+    them has. A pair short of what near duplicates share is ruled out. So are most texts of a
+    family whose members each changed a different part, without comparing them with each other.
+    """
+    left = grouped.select("node", "root").distinct()
+    shingled = materialize(texts.join(left, "node").select("node", "root", "text").mapInArrow(
+        _shingled, "node long, root long, shingles array<long>"), "shingles")
+    each = shingled.select("node", "root", F.explode("shingles").alias("shingle"))
+    held = materialize(each.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).where("texts > 1 AND low < high"), "shingle-counts")
+    common = each.join(held.where(F.col("texts") > COMMON), "shingle").groupBy("node").agg(F.count("*").alias("common"))
+    sizes = materialize(shingled.select("node", "root", F.size("shingles").alias("n")).join(common, "node", "left").fillna(0, ["common"]), "sizes")
+
+    # Pairs with rare shingles in common.
+    rare = each.join(held.where(F.col("texts") <= COMMON), "shingle").select("shingle", "node", "root")
+    both = rare.alias("one").join(rare.alias("other"), "shingle").where("one.node < other.node AND one.root != other.root")
+    both = both.groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b")).agg(F.count("*").alias("rare"))
+    size = lambda x: sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("common").alias(f"common_{x}"))
+    enough = F.least("common_a", "common_b") >= _LEAST * (F.col("n_a") + F.col("n_b")) - F.col("rare")
+    some = both.join(size("a"), "a").join(size("b"), "b").where(enough).select("a", "b")
+
+    # Pairs without: both texts need enough common shingles, whatever the other one is.
+    groups = grouped.select("band", "hash", "node").join(sizes, "node")
+    least = groups.groupBy("band", "hash").agg(F.min("n").alias("least"))
+    full = groups.join(least, ["band", "hash"]).where(
+        F.col("common") >= _LEAST * (F.col("n") + F.greatest("least", SIMILARITY * F.col("n"))))
+    mixed = full.groupBy("band", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    full = materialize(full.join(mixed, ["band", "hash"], "left_semi"), "full-groups")
+    none = full.alias("one").join(full.alias("other"), ["band", "hash"]).where(
+        (F.expr("one.node < other.node AND one.root != other.root"))
+        & (F.least("one.common", "other.common") >= _LEAST * (F.col("one.n") + F.col("other.n"))))
+    return some.unionByName(none.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per document: its columns in ``row``, the ``root`` of its class and ``kept``, true for one row of each.
 
@@ -148,7 +197,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     lowered = F.lower(F.coalesce(docs[text], F.lit("")))
     packed = with_row(docs, node=F.monotonically_increasing_id())
     texts = docs.select(F.monotonically_increasing_id().alias("node"), lowered.alias("text"))
-    sketched = materialize(_sketched(texts, *COARSE), "sketches")
+    sketched = materialize(_sketched(texts, *SKETCHES), "sketches")
     same = sketched.where("n > 0").groupBy("key1", "key2").agg(F.min("node").alias("first"))
     distinct = sketched.join(same.select(F.col("first").alias("node")), "node", "left_semi")
 
@@ -166,13 +215,8 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     # What is left: groups that hold more than one class.
     classed = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = classed.groupBy("band", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = classed.join(mixed, ["band", "hash"], "left_semi").select("node", "root").distinct()
-    again = _buckets(materialize(_sketched(near_texts.join(left, "node", "left_semi"), *FINE), "fine-sketches"))
-    again = materialize(again.join(left, "node"), "fine-buckets")
-    one, other = again.alias("one"), again.alias("other")
-    across = one.join(other, ["band", "hash"]).where("one.node < other.node AND one.root != other.root").select(
-        F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
-    found = _verified(across, near_texts, "more-links")
+    grouped = materialize(classed.join(mixed, ["band", "hash"], "left_semi").select("band", "hash", "node", "root"), "mixed-groups")
+    found = _verified(materialize(_possible(grouped, near_texts), "possible-pairs"), near_texts, "more-links")
     classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
 
     roots = same.join(classes.withColumnRenamed("node", "first"), "first", "left").select(

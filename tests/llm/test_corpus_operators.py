@@ -110,6 +110,25 @@ def test_block_max_search_equals_scoring_every_item():
         assert sorted(i for i, _ in found) == sorted(i for i, s in scores.items() if s >= 0.45)
 
 
+def test_near_duplicates_of_a_family_equal_all_comparisons(spark):
+    rng, base = random.Random(11), words(12, 120)
+    texts = []
+    for _ in range(60):  # each copy changes other words; some are near each other only through a third one
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randint(0, 5)):
+            copy[at] = words(rng.random(), 1)[0]
+        texts.append(" ".join(copy))
+    values, starts = near_duplicates._labelled(pa.array(texts))
+    lists = [values[a:b] for a, b in zip(starts, starts[1:])]
+    root = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if near_duplicates.alignment(lists[a], lists[b]) >= 0.8 - 1e-9:
+                root = [root[b] if r == root[a] else r for r in root]
+    found = {r["row"]["doc_id"]: r["root"] for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert len({(found[i], root[i]) for i in range(60)}) == len(set(found.values())) == len(set(root)) > 1
+
+
 def test_pieces_restore_every_text(spark):
     vocabulary = piece_codec.Pieces.load(piece_codec.default_model())
     texts = [None, "", " ", "a  b\n\n c ", "▁x▁ y", "日本語 🙂 naïve", "x" * 3000]
