@@ -192,11 +192,10 @@ def _possible(grouped: DataFrame, texts: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per document: its columns in ``row``, the ``root`` of its class and ``kept``, true for one row of each.
 
-    ``docs`` must be readable again in the same order, as a scan of files is.
+    The documents are written once with their numbers: a second scan may be cut into other partitions and number them anew.
     """
-    lowered = F.lower(F.coalesce(docs[text], F.lit("")))
-    packed = with_row(docs, node=F.monotonically_increasing_id())
-    texts = docs.select(F.monotonically_increasing_id().alias("node"), lowered.alias("text"))
+    packed = materialize(with_row(docs, node=F.monotonically_increasing_id()), "numbered")
+    texts = packed.select("node", F.lower(F.coalesce(F.col("row")[text], F.lit(""))).alias("text"))
     sketched = materialize(_sketched(texts, *SKETCHES), "sketches")
     same = sketched.where("n > 0").groupBy("key1", "key2").agg(F.min("node").alias("first"))
     distinct = sketched.join(same.select(F.col("first").alias("node")), "node", "left_semi")

@@ -78,6 +78,23 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.deduplicate(table(spark, []).limit(0)).count() == 0
 
 
+def test_near_duplicates_hold_when_files_are_cut_anew(spark, scratch):
+    texts = [" ".join(words(i // 2, 40)) for i in range(80)]
+    table(spark, texts).repartition(8).write.parquet(f"{scratch}/docs")
+    found = near_duplicates.near_duplicates(spark.read.parquet(f"{scratch}/docs"))
+    cuts = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}  # all files in one partition
+    before = {name: spark.conf.get(name, None) for name in cuts}
+    try:
+        for name, value in cuts.items():
+            spark.conf.set(name, value)
+        root = {r["row"]["doc_id"]: r["root"] for r in found.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(root) == 80 and len(set(root.values())) == 40
+    assert all(root[i] == root[i + 1] for i in range(0, 80, 2))
+
+
 def test_alignment_equals_a_common_subsequence():
     rng = np.random.default_rng(1)
     for _ in range(30):
