@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from scoutlake.llm import (decontamination, importance_resampling, language_id, language_model, license_scan,
                            near_duplicates, piece_codec, quality_rules, secret_scan, sharding)
@@ -241,3 +242,11 @@ def test_shares_of_words_in_their_unit_add_up_to_one():
     unit, share, _ = language_model.units(counts)
     assert np.allclose(np.bincount(unit[:400], (counts + 1) * np.exp(share[:400])), 1)
     assert np.all(unit[400:] == unit[:400] + language_model.UNITS) and not share[400:].any()
+
+
+def test_attention_learns_from_every_training_document(spark, data_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(language_model, "train", lambda sample, ranks, unit, shares: given.append(sample) or language_model.initial(shares))
+    found = language_model.scored_documents(spark, str(data_dir / "sf0.001"))
+    used = given[0].where(given[0]["round"].between(0, language_model.ROUNDS - 1))
+    assert used.count() == found.where("NOT held_out").count() > 0
