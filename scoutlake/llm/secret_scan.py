@@ -31,7 +31,7 @@ FORMATS = {
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 #: A token is reported when it is e^12 times likelier as a random string.
 LEAST_RATIO = 12.0
-#: Documents whose words serve as samples of ordinary identifiers, at most.
+#: Different texts whose words serve as samples of ordinary identifiers, at most.
 SAMPLE_DOCUMENTS = 200
 #: Random strings generated for each alphabet.
 SAMPLE_STRINGS = 4000
@@ -81,9 +81,11 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int, good=N
 def samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled samples (value, is_random): generated random strings, and names made of the corpus's words.
 
-    The words are those of at most ``SAMPLE_DOCUMENTS`` documents, picked by a hash of their text.
+    The words are those of at most ``SAMPLE_DOCUMENTS`` different texts, picked by their hash; copies count once.
     """
-    words = (docs.select(F.col(text).alias("text")).orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where("text IS NOT NULL")
+    lowest = texts.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS)
+    words = (texts.join(F.broadcast(lowest), "hash").groupBy("hash").agg(F.min("text").alias("text"))
              .select(F.regexp_extract_all("text", F.lit(r"(?<![^\s])[A-Za-z]+(?=[\s.,;:!?]|$)"), F.lit(0)).alias("w"))
              .select(F.posexplode("w").alias("i", "a"), F.get("w", F.col("i") + 1).alias("b")).where("b IS NOT NULL"))
     names = words.select(F.explode(F.array(

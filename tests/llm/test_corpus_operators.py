@@ -250,3 +250,11 @@ def test_attention_learns_from_every_training_document(spark, data_dir, monkeypa
     found = language_model.scored_documents(spark, str(data_dir / "sf0.001"))
     used = given[0].where(given[0]["round"].between(0, language_model.ROUNDS - 1))
     assert used.count() == found.where("NOT held_out").count() > 0
+
+
+def test_copies_take_one_place_in_the_sample_of_ordinary_words(spark):
+    texts = table(spark, [" ".join(words(i, 12)) for i in range(250)])
+    early = texts.orderBy(F.xxhash64("text")).first()["text"]
+    copied = texts.unionByName(table(spark, [early] * 300 + [None] * 300))
+    names = lambda docs: sorted(r["value"] for r in secret_scan.samples(docs).where("NOT is_random").collect())
+    assert names(copied) == names(texts)
