@@ -5,7 +5,7 @@ frequent words, the word itself as a lexicon entry; learned transitions say how
 language changes between words. Forward-backward gives each word's probabilities, and a
 document's language is the one with the highest mean over its words.
 
-The model is fitted on at most ``SAMPLE`` labelled documents of each language, whose snippets
+The model is fitted on at most ``SAMPLE`` different labelled texts of each language, whose snippets
 are strung together so that the language changes within a sequence. A text that is null or
 has no letter is ``und`` with score 0; so is everything when no labels exist. Repeated rows
 are labelled alike; an empty table gives an empty result.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.llm.tables import documents
 
-#: Training documents of each language, at most, and the words taken from each snippet on average.
+#: Different training texts of each language, at most, and the words taken from each snippet on average.
 SAMPLE, SNIPPET = 200, 10
 _LENGTH, _STEPS, _BLOCK = 40, 80, 32
 _letters = re.compile(r"[^\W\d_]+").findall
@@ -145,10 +145,12 @@ def train(rows: list[tuple[str, str]], seed: int = 3) -> Tagger | None:
 
 
 def _samples(labelled: DataFrame) -> list[tuple[str, str]]:
-    """At most ``SAMPLE`` documents of each language, picked by a hash of their text."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    picked = labelled.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("n", F.row_number().over(order))
-    return [(r["text"], r["lang"]) for r in picked.where(F.col("n") <= SAMPLE).select("text", "lang").collect()]
+    """At most ``SAMPLE`` different texts of each language, picked by their hash; copies count once."""
+    texts = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    lowest = texts.select("lang", "hash").distinct().withColumn("n", place).where(F.col("n") <= SAMPLE).select("lang", "hash")
+    picked = texts.join(lowest, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    return [(r["text"], r["lang"]) for r in picked.orderBy("lang", "hash").collect()]
 
 
 def identify(docs: DataFrame, tagger: Tagger | None, keep: list[str]) -> DataFrame:

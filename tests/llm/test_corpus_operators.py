@@ -258,3 +258,12 @@ def test_copies_take_one_place_in_the_sample_of_ordinary_words(spark):
     copied = texts.unionByName(table(spark, [early] * 300 + [None] * 300))
     names = lambda docs: sorted(r["value"] for r in secret_scan.samples(docs).where("NOT is_random").collect())
     assert names(copied) == names(texts)
+
+
+def test_copies_take_one_place_in_the_sample_of_a_language(spark):
+    texts = table(spark, [" ".join(words(i, 12)) for i in range(250)]).selectExpr("text", "IF(doc_id < 220, 'aa', 'bb') AS lang")
+    early = texts.where("lang = 'aa'").orderBy(F.xxhash64("text")).limit(1)
+    copied = texts.unionByName(early.crossJoin(spark.range(300)).select("text", "lang"))
+    found = language_id._samples(copied)
+    assert Counter(lang for _, lang in set(found)) == {"aa": language_id.SAMPLE, "bb": 30}
+    assert sorted(found) == sorted(language_id._samples(texts))
