@@ -5,7 +5,7 @@ long enough to hold any item whole, and each passage is a query: all items that
 score are retrieved by block-max WAND, which skips items and blocks of items whose highest
 possible score is too low. Scores are shares of what an item scores against itself, so
 one threshold fits items of any length. A retrieved item counts as leaked when the passage
-repeats most of its question and most of its answer.
+repeats most of its question and most of its answer, or most of the whole item where no answer follows a question mark.
 
 The items are searched in blocks of at most ``BLOCK_ITEMS``, one pass over the texts for
 each, so the index that tasks receive stays small. Items under ``LEAST_WORDS`` words are too
@@ -118,11 +118,9 @@ class Index:
 
 
 def _question_answer(text: str | None) -> tuple[str, str]:
-    """A test item's question and answer: what follows the last question mark, else the last sentence."""
+    """A test item's question and its answer, which follows the last question mark; without one, the whole item and nothing."""
     text = (text or "").strip()
-    cut = text.rfind("?") + 1
-    if not cut or cut == len(text):
-        cut = max(text.rstrip(".!?").rfind(mark) for mark in ("\n", ". ", "! ", "? ")) + 1
+    cut = text.rfind("?") + 1 or len(text)
     return text[:cut].lower(), text[cut:].lower()
 
 
@@ -183,7 +181,7 @@ def _indexes(items: DataFrame, item_id: str, text: str) -> Iterator[Index]:
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """One row per document and leaked item: doc_id, item_id, score, question_overlap, answer_overlap."""
+    """One row per document and leaked item: doc_id, item_id, score, question_overlap, answer_overlap (1 for an item without answer)."""
     lowered = docs.select(F.col(doc_id).alias("doc_id"), F.lower(F.coalesce(docs[text], F.lit(""))).alias("text"))
     schema = StructType(lowered.schema.fields[:1]).simpleString()[7:-1] + ",item_id:string,score:double,question_overlap:double,answer_overlap:double"
 

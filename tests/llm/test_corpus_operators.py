@@ -267,3 +267,13 @@ def test_copies_take_one_place_in_the_sample_of_a_language(spark):
     found = language_id._samples(copied)
     assert Counter(lang for _, lang in set(found)) == {"aa": language_id.SAMPLE, "bb": 30}
     assert sorted(found) == sorted(language_id._samples(texts))
+
+
+def test_an_item_without_question_is_found_when_its_end_is_changed(spark):
+    item = " ".join(words(7, 20)) + ". " + " ".join(words(8, 2)) + "."
+    asked = " ".join(words(9, 20)) + "? " + " ".join(words(10, 2))
+    bench = spark.createDataFrame([(1, item), (2, asked)], "item_id long, text string")
+    around = lambda text: " ".join([*words(90, 100), text, *words(91, 100)])
+    texts = [around(item.rsplit(" ", 1)[0] + " changed"), around(item.rsplit(" ", 2)[0]), around(asked.rsplit(" ", 2)[0]), around(asked)]
+    found = decontamination.find_leaks(table(spark, texts), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (3, 2)]
