@@ -277,3 +277,19 @@ def test_an_item_without_question_is_found_when_its_end_is_changed(spark):
     texts = [around(item.rsplit(" ", 1)[0] + " changed"), around(item.rsplit(" ", 2)[0]), around(asked.rsplit(" ", 2)[0]), around(asked)]
     found = decontamination.find_leaks(table(spark, texts), bench).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("notice, names", [
+    ("licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("Licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+    ("licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
+    ("Creative Commons Attribution-NonCommercial 4.0 International License", ["CC-BY-NC-4.0"]),
+    ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1", ["MPL-1.1"]),
+    ("Licensed under the MIT License or the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+])
+def test_licenses_are_told_apart_by_name_and_version(notice, names):
+    text = " ".join([*words(1, 40), notice, *words(2, 40)]).lower()
+    found = license_scan.find(pa.array([None, "", text]), license_scan.Templates(license_scan.NOTICES))
+    assert sorted(found) == [(2, name) for name in names]
