@@ -14,6 +14,7 @@ are labelled alike; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -28,7 +29,9 @@ from scoutlake.llm.tables import documents
 #: Different training texts of each language, at most, and the words taken from each snippet on average.
 SAMPLE, SNIPPET = 200, 10
 _LENGTH, _STEPS, _BLOCK = 40, 80, 32
-_letters = re.compile(r"[^\W\d_]+").findall
+#: Number signs such as fractions, which regular expressions take for letters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not (c.isalpha() or c.isdecimal()))
+_letters = re.compile(rf"[^\W\d_{re.escape(_SIGNS)}]+").findall
 
 
 def features(word: str) -> list[str]:
