@@ -15,6 +15,7 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,16 @@ FORMATS = {
 }
 #: Tokens that the character models judge.
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
-#: A token is reported when it is e^12 times likelier as a random string.
-LEAST_RATIO = 12.0
+#: A token is reported when it is e^20 times likelier as a random string.
+LEAST_RATIO = 20.0
 #: Different texts whose words serve as samples of ordinary identifiers, at most.
 SAMPLE_DOCUMENTS = 200
 #: Random strings generated for each alphabet.
 SAMPLE_STRINGS = 4000
 KINDS = [*FORMATS, "random"]
+_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Weight of what both models have in common, in pairs of characters.
+_SHARED = 20.0
 _BLOCK = 128
 _ASCII = 128
 
@@ -79,7 +83,7 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int, good=N
 
 
 def samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Labelled samples (value, is_random): generated random strings, and names made of the corpus's words.
+    """Labelled samples (value, is_random): generated random strings; names made of the corpus's words, dates and dividers.
 
     The words are those of at most ``SAMPLE_DOCUMENTS`` different texts, picked by their hash; copies count once.
     """
@@ -92,8 +96,15 @@ def samples(docs: DataFrame, text: str = "text") -> DataFrame:
         F.col("a"), F.upper("a"), F.concat_ws("_", F.lower("a"), F.lower("b")), F.concat_ws("-", F.lower("a"), F.lower("b")),
         F.concat_ws("/", "a", "b"), F.concat(F.lower("a"), F.initcap("b")), F.concat_ws("_", F.upper("a"), F.upper("b")),
         F.concat("a", F.col("i").cast("string")), F.lpad(F.col("i").cast("string"), 8, "0"))).alias("value"))
+    made = docs.sparkSession.range(SAMPLE_STRINGS)
+    day = lambda days, form: F.date_format(F.date_add(F.lit("1990-01-01"), days.cast("int")), form)
+    days = [day(F.col("id") * 7, form) for form in ("yyyy-MM-dd", "dd-MM-yyyy", "yyyy/MM/dd", "yyyyMMdd", "yyyy-MM-dd'T'HH")]
+    ranges = [F.concat_ws(mark, x, day(F.col("id") * 7 + 30, "yyyy-MM-dd")) for x in days[:1] for mark in ("/", "--", "_")]
+    lines = [F.lit(_CHARACTERS), F.repeat(F.substring(F.lit(_CHARACTERS), (F.col("id") % len(_CHARACTERS) + 1).cast("int"), 1), 24)] + [
+        F.repeat(F.concat(F.lit(edge), F.repeat(F.lit(c), (F.col("id") % 20 + 1).cast("int"))), 3) for edge in "+=-/_" for c in "-=_" if c != edge]
+    names = names.unionByName(made.select(F.explode(F.array(*days, *ranges, *lines)).alias("value")))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    strings = docs.sparkSession.range(SAMPLE_STRINGS).select(F.explode(F.array(
+    strings = made.select(F.explode(F.array(
         digest, F.upper(digest), F.base64(F.unhex(digest)), F.base64(F.unhex(F.reverse(digest))),
         F.regexp_replace(F.upper(F.base64(F.unhex(digest))), "[+/=]", ""))).alias("value"))
     return names.withColumn("is_random", F.lit(False)).unionByName(strings.withColumn("is_random", F.lit(True)))
@@ -111,11 +122,21 @@ def train(labelled: DataFrame) -> list[float]:
     counts = {True: {}, False: {}}
     for r in pairs.collect():  # at most 2 * 128 * 128 rows
         counts[r["is_random"]][r["a"], r["b"]] = r["count"]
-    logs = {}
+    rows = {label: Counter() for label in counts}
     for label, seen in counts.items():
-        rows = [sum(seen.get((a, b), 0) for b in range(_ASCII)) for a in range(_ASCII)]
-        logs[label] = [math.log((seen.get((a, b), 0) + 0.5) / (rows[a] + 0.5 * 64)) for a in range(_ASCII) for b in range(_ASCII)]
-    return [round(x - y, 3) for x, y in zip(logs[True], logs[False], strict=True)]
+        for (a, _), n in seen.items():
+            rows[label][a] += n
+
+    def ratio(a: int, b: int) -> float:
+        """Both models lean towards their mean, so that what one of them has hardly met is weak evidence."""
+        ordinary, random = (counts[label].get((a, b), 0) for label in (False, True))
+        if not ordinary + random:
+            return 0.0
+        mean = (ordinary + random) / (rows[False][a] + rows[True][a])
+        return round(math.log((random + _SHARED * mean) / (rows[True][a] + _SHARED)
+                              / ((ordinary + _SHARED * mean) / (rows[False][a] + _SHARED))), 3)
+
+    return [ratio(a, b) for a in range(_ASCII) for b in range(_ASCII)]
 
 
 def log_ratio(token: Column, model: list[float]) -> Column:
@@ -164,7 +185,8 @@ def redact(docs: DataFrame, model: list[float], text: str = "text", mark: str =
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its numbers of findings by known format and all spans."""
     docs = documents(spark, tables_dir)
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(FORMATS)]
+    def found(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     return scan(docs.select("doc_id", "text"), train(samples(docs))).select(
-        "row.doc_id", *counts, F.sha2(_told(F.col("known")), 256).alias("base_sha256"), _told(F.col("spans")).alias("spans"))
+        "row.doc_id", *map(found, FORMATS), F.sha2(_told(F.col("known")), 256).alias("base_sha256"), _told(F.col("spans")).alias("spans"))

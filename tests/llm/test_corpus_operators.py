@@ -49,6 +49,24 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[0] is None and clean[3] == "see [SECRET] here" and clean[4] == texts[4]
 
 
+def test_known_formats_are_counted_by_kind(spark, tmp_path):
+    # Credentials made up for the test.
+    texts = [None, "", "password=abcdef; token: " + "0a" * 12 + " " + "0b" * 12, "é AKIA" + "Z" * 16 + " api_key = x", "secret: 'abc-def' " + "ab1" * 9]
+    table(spark, texts).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["n_assign"], r["n_access"], r["n_hex"]) for r in secret_scan.secret_report(spark, str(tmp_path)).collect()}
+    assert found == {0: (0, 0, 0), 1: (0, 0, 0), 2: (2, 0, 2), 3: (0, 1, 0), 4: (1, 0, 1)}
+
+
+def test_dividers_dates_and_repeated_letters_are_no_secrets(spark):
+    texts = ["-" * 20, "_" * 30, "/" * 24, f"+{'-' * 12}+{'-' * 8}+", "2024-01-01/2024-12-31", "A" * 40, "abcdefghijklmnopqrstuvwxyz"]
+    model = secret_scan.train(secret_scan.samples(table(spark, [" ".join(words(5, 2000))])))
+    assert [r["text"] for r in secret_scan.redact(table(spark, texts), model).orderBy("doc_id").collect()] == texts
+
+
+def test_number_signs_are_no_letters():
+    assert language_id._letters("\u00bd \u00b2 \u2460 12 a\u00df_x") == ["a\u00df", "x"]
+
+
 @pytest.mark.parametrize("slack", [0.0, 0.25])
 def test_shards_are_bounded_and_slots_gapless(spark, slack):
     rows = spark.range(1000).selectExpr("IF(id % 50 = 0, NULL, id) AS doc_id", "id AS n")
