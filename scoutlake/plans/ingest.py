@@ -12,7 +12,6 @@ from collections.abc import Sequence
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from scoutlake.plans.scoring import kept_players, score_entities, value_report
 from scoutlake.schema import INTEGER_COLUMNS, PLAYER_COLUMNS, SCORED_RATINGS, player_schema
 from scoutlake.sources import landed as L
 from scoutlake.sources.archives import csv_members
-from scoutlake.sources.lake import as_view, publish, write_snapshot
+from scoutlake.sources.lake import Versions, as_view, ensure_folder, register_external, write_snapshot
 from scoutlake.sources.tables import job_dir, materialize, read_input
 
 # Texts that mean "missing" when a column's type is inferred.
@@ -34,7 +33,7 @@ _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 class Lake:
-    """Folder layout of one lake: zones as sub-folders, namespaces beside them."""
+    """Folder layout of one lake: zones as sub-folders, namespaces beside them. Its tables are kept as versions."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -45,32 +44,74 @@ class Lake:
     def namespace_location(self, namespace: str) -> str:
         return f"{self.root}/catalog/{namespace}.db"
 
-    def publish(self, df: DataFrame, name: str, files: int | None = None, glob: str | None = None) -> DataFrame:
+    def versions(self, spark: SparkSession, name: str) -> Versions:
+        """The versions of the table ``name`` (``namespace.table``)."""
         namespace, _, table = name.rpartition(".")
-        return publish(df, name, self.path(namespace or "default", table), files, glob,
-                       self.namespace_location(namespace) if namespace else None)
+        return Versions(spark, self.path(namespace or "default", table))
+
+    def register(self, spark: SparkSession, name: str, folder: str, schema: T.StructType, glob: str | None = None) -> DataFrame:
+        namespace = name.rpartition(".")[0]
+        return register_external(spark, name, folder, glob, self.namespace_location(namespace) if namespace else None, schema)
+
+    def publish(self, df: DataFrame, name: str, files: int | None = None, glob: str | None = None) -> DataFrame:
+        """Write ``df`` as the new version of the table ``name`` and move the table to it."""
+        versions = self.versions(df.sparkSession, name)
+        folder = versions.write(df, files)
+        versions.publish(folder)
+        return self.register(df.sparkSession, name, folder, df.schema, glob)
 
 
 # Loading CSV exports --------------------------------------------------------------
 
+class Load:
+    """Parsed lines written once: those that fit the player schema as raw rows, all others for quarantine.
+
+    Both are parts of one version of ``table``, so a single pass over the lines makes them and they always
+    belong together. Tables show them only after ``publish``.
+    """
+
+    def __init__(self, lines: DataFrame, lake: Lake, table: str, quarantine: str, keys: Sequence[str], files: int | None = None):
+        self.spark, self.lake, self.table, self.quarantine = lines.sparkSession, lake, table, quarantine
+        fits = F.col("__fits")
+        rows, rest = L.raw_player_columns(), L.quarantine_columns(keys)
+        marked = lines.withColumn("__fits", L.is_loadable(F.col("fields")))
+        self.row_schema, self.rest_schema = player_schema(), lines.select(*rest).schema
+        both = marked.select(fits.alias("loaded"), *[F.when(fits, c).alias(n) for c, n in zip(rows, self.row_schema.names, strict=True)],
+                             *[F.when(~fits, c).alias(f"{n}_") for c, n in zip(rest, self.rest_schema.names, strict=True)])
+        both = both.withColumnsRenamed({f"{n}_": n for n in self.rest_schema.names})
+        self.folder = lake.versions(self.spark, table).write(both, files, partition_by=["loaded"])
+
+    def rows(self) -> DataFrame:
+        return self._part("true", self.row_schema)
+
+    def _part(self, loaded: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(ensure_folder(self.spark, f"{self.folder}/loaded={loaded}"))
+
+    def publish(self) -> DataFrame:
+        self.lake.versions(self.spark, self.table).publish(self.folder)
+        self.lake.register(self.spark, self.quarantine, ensure_folder(self.spark, f"{self.folder}/loaded=false"), self.rest_schema)
+        return self.lake.register(self.spark, self.table, ensure_folder(self.spark, f"{self.folder}/loaded=true"), self.row_schema)
+
+
 def load_csv_lines(lines: DataFrame, lake: Lake, table: str, quarantine: str,
-                   keys: Sequence[str] = ("path",), files: int | None = None) -> DataFrame:
-    """Write lines that fit the player schema as raw player rows and all others to quarantine.
+                   keys: Sequence[str] = ("path", "line_number"), files: int | None = None) -> DataFrame:
+    """Publish lines that fit the player schema as raw player rows and all others as quarantine."""
+    return Load(lines, lake, table, quarantine, keys, files).publish()
+
+
+def large_csv_ingest(spark: SparkSession, path: str | Sequence[str], lake: Lake, glob: str = "*.csv", table: str = "raw.player_stats",
+                     quarantine: str = "raw.quarantine", files: int | None = None) -> DataFrame:
+    """CSV exports under ``path`` -> the raw zone table. Files are read in splits, so none is too large.
 
-    Both outputs come from one parse, persisted for the two writes.
+    Quarantined lines name their file and the byte at which the split begins that holds them.
     """
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lake.publish(L.quarantine_rows(lines, keys), quarantine, files)
-        return lake.publish(L.loadable(lines).select(*L.raw_player_columns()), table, files)
-    finally:
-        lines.unpersist()
+    return load_csv_lines(L.split_lines(spark, path, glob), lake, table, quarantine, ("path", "split_start"), files)
 
 
 def landed_csv_ingest(landed: DataFrame, lake: Lake, table: str = "raw.player_stats",
                       quarantine: str = "raw.quarantine", files: int | None = None) -> DataFrame:
     """Landed ``.csv`` files -> the raw zone table, malformed lines quarantined by path and line."""
-    return load_csv_lines(L.parse_landed(landed), lake, table, quarantine, ("path",), files)
+    return load_csv_lines(L.parse_landed(landed), lake, table, quarantine, ("path", "line_number"), files)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -83,7 +124,7 @@ def archive_ingest(archives: DataFrame, lake: Lake, table: str = "raw.player_sta
                    quarantine: str = "raw.archive_quarantine", files: int | None = None) -> DataFrame:
     """CSV members of zip archives -> the raw zone table, malformed lines quarantined."""
     lines = archive_lines(archives).withColumnRenamed("path", "archive")
-    return load_csv_lines(lines, lake, table, quarantine, ("archive", "member"), files)
+    return load_csv_lines(lines, lake, table, quarantine, ("archive", "member", "line_number"), files)
 
 
 def zip_csv_scan(archives: DataFrame) -> DataFrame:

@@ -7,19 +7,21 @@ Dialect: comma separated; a double-quoted field may hold commas, and a doubled
 quote inside it stands for one quote; LF or CRLF line ends; empty lines are
 skipped; the first line is a header and fields map to columns by its names.
 
-Each file is one row until its lines are exploded, so the work spreads over
-files; a file's text is held by one task while it is split.
+In a listing, each file is one row until its lines are exploded, so the work spreads over
+files; a file's text is held by one task while it is split. Files too large for that are
+read by path (``split_lines``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.functions.text import utf8_text
 from scoutlake.schema import BYTE_COLUMNS, INTEGER_COLUMNS, PLAYER_COLUMNS
+from scoutlake.sources.tables import materialize
 
 BYTE_CHARSET = "ISO-8859-1"
 # Stands for a separating comma while a line is split; the one-byte charset never decodes to it.
@@ -66,8 +68,11 @@ def with_header(files: DataFrame, columns: Sequence[str] = PLAYER_COLUMNS, conte
     Positions are looked up once per file, not once per line; 0 means absent.
     """
     text = file_text(content)
-    out = files.withColumn("__text", text).withColumn("__header", header_fields(F.col("__text")))
-    out = out.withColumn("__expected", F.size("__header"))
+    return _with_positions(files.withColumn("__text", text).withColumn("__header", header_fields(F.col("__text"))), columns)
+
+
+def _with_positions(headed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    out = headed.withColumn("__expected", F.size("__header"))
     return out.withColumns({f"__pos_{c}": F.array_position("__header", F.lit(c)).cast("int") for c in columns})
 
 
@@ -88,6 +93,33 @@ def data_lines(files_with_header: DataFrame, keep: Sequence[str] = ("path",)) ->
     return lines.withColumn("field_count", F.size("fields"))
 
 
+def split_lines(spark: SparkSession, path: str | Sequence[str], glob: str = "*.csv", columns: Sequence[str] = PLAYER_COLUMNS,
+                header_names: Sequence[str] = ("player", "country")) -> DataFrame:
+    """Parsed data lines of the CSV files under ``path``, read in splits: one large file is shared by many tasks.
+
+    Spark's text reader cuts files at line feeds and keeps each line's exact bytes. The header is the first
+    line that holds all of ``header_names`` as fields; it is looked for at the start of each file only, and its few
+    columns are joined to the file's lines. Repetitions of it, as in files that were strung together, are skipped.
+    A file without a header has no expected field count, so its lines fit nothing. How many lines
+    come before a split is not known; ``split_start`` says at which byte the split begins that holds the line.
+    """
+    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start"),
+        strip_cr(F.decode(F.col("value").cast("binary"), BYTE_CHARSET)).alias("line")).where(F.col("line") != "")
+    likely = lines.withColumn("place", F.monotonically_increasing_id()).where(F.col("split_start") == 0)
+    for name in header_names:
+        likely = likely.where(F.col("line").contains(name))
+    likely = likely.withColumn("__header", split_fields(F.col("line"))).where(
+        F.size(F.array_except(F.array(*map(F.lit, header_names)), "__header")) == 0)
+    first = likely.groupBy("path").agg(F.min_by(F.struct(F.col("line").alias("__line"), "__header"), "place").alias("h"))
+    # Written once, so that Spark knows how small the table is when it joins it to all lines.
+    headers = materialize(_with_positions(first.select("path", "h.*"), columns).drop("__header"), "csv-headers")
+    joined = lines.join(headers, "path", "left").where(~F.col("line").eqNullSafe(F.col("__line"))).drop("__line")
+    parsed = joined.withColumn("fields", split_fields(F.col("line")))
+    return parsed.withColumn("field_count", F.size("fields"))
+
+
 def field(name: str) -> Column:
     """Text of schema column ``name`` on a parsed line; NULL if its header lacks it."""
     return F.get(F.col("fields"), F.col(f"__pos_{name}") - 1)
@@ -129,7 +161,7 @@ def is_loadable(fields: Column) -> Column:
     """Whether a line has as many fields as its header, and integers (or nothing) in all integer columns."""
     integers = F.array(*[F.get(fields, F.col(f"__pos_{c}") - 1) for c in INTEGER_COLUMNS])
     unreadable = F.exists(integers, lambda f: f.isNotNull() & ~f.isin(*INTEGER_MISSING) & f.try_cast("bigint").isNull())
-    return (F.size(fields) == F.col("__expected")) & ~unreadable
+    return F.coalesce((F.size(fields) == F.col("__expected")) & ~unreadable, F.lit(False))
 
 
 def loadable(lines: DataFrame) -> DataFrame:
@@ -144,13 +176,13 @@ def malformed(lines: DataFrame) -> DataFrame:
 
 def quarantine_rows(lines: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
     """Malformed lines with where they came from, their field counts and exact bytes."""
-    return malformed(lines).select(
-        *keys,
-        "line_number",
-        F.col("field_count").cast("int").alias("fields"),
-        F.col("__expected").cast("int").alias("expected"),
-        as_bytes(F.col("line")).alias("line"),
-    )
+    return malformed(lines).select(*quarantine_columns((*keys, "line_number")))
+
+
+def quarantine_columns(keys: Sequence[str]) -> list[Column]:
+    """What is kept of a malformed line: ``keys``, its field count, its header's, and its exact bytes."""
+    return [*map(F.col, keys), F.col("field_count").cast("int").alias("fields"),
+            F.col("__expected").cast("int").alias("expected"), as_bytes(F.col("line")).alias("line")]
 
 
 def csv_only(files: DataFrame, path: str = "path") -> DataFrame:

@@ -55,7 +55,7 @@ def test_retype_rerun_shows_new_snapshot(spark, scratch):
     assert "Jos�" in names
     ingest.retype(raw.limit(3), lake, table="typed_test.players")
     assert spark.table("typed_test.players").count() == 3
-    assert len(data_files(spark, lake.path("typed_test", "players"))) == 1
+    assert len(data_files(spark, lake.versions(spark, "typed_test.players").current())) == 1
     numeric = ingest.retype(raw, lake, table="typed_test.numeric", numeric_value=True, view="numeric_players")
     assert dict(numeric.dtypes)["value"] == "float"
     assert spark.sql("SELECT count(value) FROM numeric_players").first()[0] == 0
@@ -80,3 +80,33 @@ def test_daily_refresh_without_csv_files(spark, scratch):
     assert report.count() == 0
     assert report.columns == ["country", "avg_composite_score", "avg_value_to_performance_ratio"]
     assert spark.table("raw.player_stats").count() == 0
+
+
+def test_own_input_is_refused_behind_a_cache_or_a_subquery(spark, scratch):
+    target = f"{scratch}/snap"
+    write_snapshot(spark.range(10), target)
+    stored = spark.read.parquet(target)
+    cached = stored.where("id > 3").cache()
+    cached.count()
+    highest = spark.range(20).where(F.col("id") > stored.agg(F.max("id")).scalar())
+    for df in (cached, highest):
+        with pytest.raises(ValueError):
+            write_snapshot(df, target)
+    cached.unpersist()
+    assert spark.read.parquet(target).count() == 10
+
+
+def test_a_failed_write_leaves_the_table_and_versions_can_be_undone(spark, scratch):
+    lake = Lake(scratch)
+    lake.publish(spark.range(3), "versions_test.numbers")
+    broken = spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        lake.publish(broken, "versions_test.numbers")
+    assert spark.table("versions_test.numbers").count() == 3
+    read_before = spark.table("versions_test.numbers")
+    lake.publish(spark.range(5), "versions_test.numbers")
+    assert (read_before.count(), spark.table("versions_test.numbers").count()) == (3, 5)
+    versions = lake.versions(spark, "versions_test.numbers")
+    first, second = versions.history()
+    versions.publish(first)
+    assert versions.current() == first and versions.history() == [first, second, first]
