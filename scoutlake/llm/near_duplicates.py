@@ -4,13 +4,14 @@ A text is the sequence of its five-word shingles, each labelled with its occurre
 A sketch takes the few smallest of them under one hash function and keeps their order in
 the text, so texts share a sketch when they share content in the same order. Texts that
 share any sketch are candidates; aligning their shingle sequences inside a diagonal band
-decides: they are near duplicates when the aligned shingles make up 0.8 or more of all
-shingles of both.
+decides: they are near duplicates when the words that aligned shingles cover make up 0.8 or more of all
+words of both. So one changed word counts as one, though it breaks five shingles.
 
 Equal texts are grouped first and sketched once. In every group of candidates, texts are
 compared with the most typical one instead of with each other, so thousands of copies
 cost thousands of comparisons, not millions. In groups that then still hold several classes, counting
-shingles rules out nearly all other pairs before any alignment, and never one that is close enough.
+shingles rules out nearly all other pairs before any alignment, and never one that shares 0.8 of all shingles. Two
+texts with less in common, that are both no near duplicates of a typical one, may stay apart.
 
 A text without words (also null) is a class of its own. Case and punctuation do not
 count. Rows with repeated or null ids are told apart by position. An empty table gives an
@@ -34,13 +35,16 @@ from scoutlake.sources.tables import materialize
 
 WORDS = 5
 SIMILARITY = 0.8
-#: (shingles in a sketch, sketches). Texts at similarity 0.8 miss each other in all
-#: sketches with probability (1 - 0.8 ** 4) ** 24 = 3e-6.
-SKETCHES = (4, 24)
+#: (shingles in a sketch, sketches). Texts of similarity 0.9 with scattered changes share 0.62 of their
+#: shingles and miss each other in all sketches with probability (1 - 0.62 ** 3) ** 32 = 2e-4; at 0.85 it is 0.02.
+SKETCHES = (3, 32)
 #: A shingle in more texts than this is common. It decides only how pairs are ruled out, not which.
 COMMON = 10
-#: Texts of m and n shingles are near duplicates only if they share this part of m + n.
-_LEAST = SIMILARITY / (1 + SIMILARITY) - 1e-9
+#: Texts of m and n shingles are near duplicates only if they share this part of m + n: half of their shingles.
+#: Where scattered changes leave a similarity of 0.8, about 0.55 of the shingles stay whole.
+_LEAST = 0.25
+#: What they share of m + n when the shingles themselves, not only the words, are similar enough.
+_ALIKE = SIMILARITY / (1 + SIMILARITY) - 1e-9
 
 
 def _labelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,28 +73,45 @@ def order_minhash(values: np.ndarray, size: int, count: int) -> np.ndarray:
 
 
 def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Share of aligned shingles of two texts, 0 where it is certainly below ``least``.
+    """Share of the words of two texts that aligned shingles cover, 0 where it is certainly below ``least``.
 
     Labelled shingles occur once in each text, so the longest common subsequence is the
     longest increasing run of matching positions. Pairs farther from the diagonal than the
     allowed insertions and deletions cannot belong to a close enough alignment.
     """
-    n, band = len(a) + len(b), (len(a) + len(b)) * (1 - least) / (1 + least)
+    shingles_of_both, words_of_both = len(a) + len(b), len(a) + len(b) + 2 * (WORDS - 1)
+    band = words_of_both * (1 - least) / (1 + least)
     if not len(a) or not len(b) or abs(len(a) - len(b)) > band:
         return 0.0
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= band
-    j = j[near][np.argsort(i[near])]
-    if len(j) < least * n / (1 + least) - 1e-9:
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
+    if len(j) < _LEAST * shingles_of_both:
         return 0.0
-    longest = len(j)
     if np.any(np.diff(j) < 0):
-        tails: list[int] = []
-        for x in j.tolist():
-            k = bisect_left(tails, x)
-            tails[k:k + 1] = [x]
-        longest = len(tails)
-    return longest / (n - longest)
+        chain = longest_rise(j.tolist())
+        i, j = i[chain], j[chain]
+        if len(j) < _LEAST * shingles_of_both:
+            return 0.0
+    covered = min(WORDS + int(np.minimum(np.diff(x), WORDS).sum()) for x in (i, j))
+    return covered / (words_of_both - covered)
+
+
+def longest_rise(values: list[int]) -> list[int]:
+    """Places of a longest increasing subsequence."""
+    tails: list[int] = []
+    last: list[int] = []
+    before = []
+    for at, x in enumerate(values):
+        k = bisect_left(tails, x)
+        before.append(last[k - 1] if k else -1)
+        tails[k:k + 1], last[k:k + 1] = [x], [at]
+    chain, at = [], last[-1]
+    while at >= 0:
+        chain.append(at)
+        at = before[at]
+    return chain[::-1]
 
 
 def _sketcher(size: int, count: int):
@@ -152,7 +173,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _possible(grouped: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts of different classes that may still be near duplicates.
+    """Pairs (a, b) of texts of different classes that may still share 0.8 of all shingles.
 
     ``grouped`` holds (band, hash, node, root) of the groups with several classes. Two texts share at
     most the rare shingles found in both, plus as many common ones as the text with fewer of
@@ -173,24 +194,24 @@ def _possible(grouped: DataFrame, texts: DataFrame) -> DataFrame:
     both = rare.alias("one").join(rare.alias("other"), "shingle").where("one.node < other.node AND one.root != other.root")
     both = both.groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b")).agg(F.count("*").alias("rare"))
     size = lambda x: sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("common").alias(f"common_{x}"))
-    enough = F.least("common_a", "common_b") >= _LEAST * (F.col("n_a") + F.col("n_b")) - F.col("rare")
+    enough = F.least("common_a", "common_b") >= _ALIKE * (F.col("n_a") + F.col("n_b")) - F.col("rare")
     some = both.join(size("a"), "a").join(size("b"), "b").where(enough).select("a", "b")
 
     # Pairs without: both texts need enough common shingles, whatever the other one is.
     groups = grouped.select("band", "hash", "node").join(sizes, "node")
     least = groups.groupBy("band", "hash").agg(F.min("n").alias("least"))
     full = groups.join(least, ["band", "hash"]).where(
-        F.col("common") >= _LEAST * (F.col("n") + F.greatest("least", SIMILARITY * F.col("n"))))
+        F.col("common") >= _ALIKE * (F.col("n") + F.greatest("least", SIMILARITY * F.col("n"))))
     mixed = full.groupBy("band", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     full = materialize(full.join(mixed, ["band", "hash"], "left_semi"), "full-groups")
     none = full.alias("one").join(full.alias("other"), ["band", "hash"]).where(
         (F.expr("one.node < other.node AND one.root != other.root"))
-        & (F.least("one.common", "other.common") >= _LEAST * (F.col("one.n") + F.col("other.n"))))
+        & (F.least("one.common", "other.common") >= _ALIKE * (F.col("one.n") + F.col("other.n"))))
     return some.unionByName(none.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))).distinct()
 
 
-def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row per document: its columns in ``row``, the ``root`` of its class and ``kept``, true for one row of each.
+def _classed(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """The documents in ``row`` with a number ``node``, and the ``root`` of each node's class.
 
     The documents are written once with their numbers: a second scan may be cut into other partitions and number them anew.
     """
@@ -201,14 +222,15 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     distinct = sketched.join(same.select(F.col("first").alias("node")), "node", "left_semi")
 
     shared = materialize(_buckets(distinct), "buckets")
-    involved = shared.select("node").distinct()
+    # Ids written on their own are a table of known size: where it is small, Spark leaves the texts in place.
+    involved = materialize(shared.select("node").distinct(), "involved")
     near_texts = materialize(texts.join(involved, "node", "left_semi"), "texts")
     # The text that shares most sketches is the most typical one of its groups.
     typical = shared.groupBy("node").agg(F.sum("size").alias("ties"))
     pivots = shared.join(typical, "node").groupBy("band", "hash").agg(
         F.max(F.struct("ties", (-F.col("node")).alias("node"))).alias("most")).select("band", "hash", (-F.col("most.node")).alias("b"))
     pairs = shared.join(pivots, ["band", "hash"]).select(F.col("node").alias("a"), "b").where("a != b").distinct()
-    links = _verified(pairs, near_texts, "first-links")
+    links = _verified(materialize(pairs, "pairs"), near_texts, "first-links")
     classes = components(links)
 
     # What is left: groups that hold more than one class.
@@ -222,12 +244,19 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         "key1", "key2", F.coalesce("root", "first").alias("root"))
     member = sketched.select("node", "n", "key1", "key2").join(roots, ["key1", "key2"], "left").select(
         "node", F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("node")).alias("root"))
-    return packed.join(member, "node").select("row", "root", (F.col("node") == F.col("root")).alias("kept"))
+    return packed, member
+
+
+def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One row per document: its columns in ``row``, the ``root`` of its class and ``kept``, true for one row of each."""
+    packed, member = _classed(docs, text)
+    return packed.join(materialize(member, "members"), "node").select("row", "root", (F.col("node") == F.col("root")).alias("kept"))
 
 
 def deduplicate(docs: DataFrame, text: str = "text") -> DataFrame:
     """One document of each class of near duplicates, with its own columns."""
-    return near_duplicates(docs, text).where("kept").select("row.*")
+    packed, member = _classed(docs, text)
+    return packed.join(materialize(member.where("node != root").select("node"), "removed"), "node", "left_anti").select("row.*")
 
 
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
