@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoutlake.functions.money import lenient_float
-from scoutlake.functions.text import path_day, utf8_text
+from scoutlake.functions.text import path_day, utc_date, utf8_text
 from scoutlake.operators.cleaning import to_text
 from scoutlake.plans.scoring import kept_players, score_entities, value_report
 from scoutlake.schema import INTEGER_COLUMNS, PLAYER_COLUMNS, SCORED_RATINGS, player_schema
 from scoutlake.sources import landed as L
-from scoutlake.sources.archives import csv_members
-from scoutlake.sources.lake import Versions, as_view, ensure_folder, register_external, write_snapshot
+from scoutlake.sources.archives import csv_pieces
+from scoutlake.sources.lake import (Versions, as_view, ensure_folder, ensure_namespace, qualified_path, register_external,
+                                    write_snapshot)
 from scoutlake.sources.tables import job_dir, materialize, read_input
 
 # Texts that mean "missing" when a column's type is inferred.
@@ -49,20 +50,47 @@ class Lake:
         namespace, _, table = name.rpartition(".")
         return Versions(spark, self.path(namespace or "default", table))
 
+    def switch(self, spark: SparkSession, name: str, folder: str, schema: T.StructType, glob: str | None = None) -> DataFrame:
+        """Make the version in ``folder`` the current one of the table ``name``."""
+        self.versions(spark, name).publish(folder)
+        return self.register(spark, name, folder, schema, glob)
+
     def register(self, spark: SparkSession, name: str, folder: str, schema: T.StructType, glob: str | None = None) -> DataFrame:
         namespace = name.rpartition(".")[0]
         return register_external(spark, name, folder, glob, self.namespace_location(namespace) if namespace else None, schema)
 
+    def register_days(self, spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
+        """Register ``folder``, which holds a folder for each ``day``, as the table ``name`` partitioned by day."""
+        namespace = name.rpartition(".")[0]
+        ensure_namespace(spark, namespace, self.namespace_location(namespace))
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (day) LOCATION '{qualified_path(spark, folder)}'")
+        spark.catalog.recoverPartitions(name)
+        return spark.table(name)
+
     def publish(self, df: DataFrame, name: str, files: int | None = None, glob: str | None = None) -> DataFrame:
         """Write ``df`` as the new version of the table ``name`` and move the table to it."""
-        versions = self.versions(df.sparkSession, name)
-        folder = versions.write(df, files)
-        versions.publish(folder)
-        return self.register(df.sparkSession, name, folder, df.schema, glob)
+        spark = df.sparkSession
+        return self.switch(spark, name, self.versions(spark, name).write(df, files), df.schema, glob)
 
 
 # Loading CSV exports --------------------------------------------------------------
 
+def marked_rows(lines: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Parsed lines as raw player rows (``loaded``) or, where they do not fit the schema, as rows for quarantine.
+
+    Each row has the columns of both; those of the other kind are NULL. ``carried`` columns are kept for all.
+    """
+    fits = F.col("__fits")
+    rows, rest = L.raw_player_columns(), L.quarantine_columns(keys)
+    rest_names = lines.select(*rest).columns
+    both = lines.withColumn("__fits", L.is_loadable(F.col("fields"))).select(
+        fits.alias("loaded"), *carried, *[F.when(fits, c).alias(n) for c, n in zip(rows, PLAYER_COLUMNS, strict=True)],
+        *[F.when(~fits, c).alias(f"{n}_") for c, n in zip(rest, rest_names, strict=True)])
+    return both.withColumnsRenamed({f"{n}_": n for n in rest_names})
+
+
 class Load:
     """Parsed lines written once: those that fit the player schema as raw rows, all others for quarantine.
 
@@ -72,25 +100,18 @@ class Load:
 
     def __init__(self, lines: DataFrame, lake: Lake, table: str, quarantine: str, keys: Sequence[str], files: int | None = None):
         self.spark, self.lake, self.table, self.quarantine = lines.sparkSession, lake, table, quarantine
-        fits = F.col("__fits")
-        rows, rest = L.raw_player_columns(), L.quarantine_columns(keys)
-        marked = lines.withColumn("__fits", L.is_loadable(F.col("fields")))
-        self.row_schema, self.rest_schema = player_schema(), lines.select(*rest).schema
-        both = marked.select(fits.alias("loaded"), *[F.when(fits, c).alias(n) for c, n in zip(rows, self.row_schema.names, strict=True)],
-                             *[F.when(~fits, c).alias(f"{n}_") for c, n in zip(rest, self.rest_schema.names, strict=True)])
-        both = both.withColumnsRenamed({f"{n}_": n for n in self.rest_schema.names})
-        self.folder = lake.versions(self.spark, table).write(both, files, partition_by=["loaded"])
+        self.row_schema, self.rest_schema = player_schema(), lines.select(*L.quarantine_columns(keys)).schema
+        self.folder = lake.versions(self.spark, table).write(marked_rows(lines, keys), files, partition_by=["loaded"])
 
-    def rows(self) -> DataFrame:
-        return self._part("true", self.row_schema)
+        self.row_folder, self.rest_folder = (ensure_folder(self.spark, f"{self.folder}/loaded={x}") for x in ("true", "false"))
 
-    def _part(self, loaded: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(ensure_folder(self.spark, f"{self.folder}/loaded={loaded}"))
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.row_schema).parquet(self.row_folder)
 
     def publish(self) -> DataFrame:
         self.lake.versions(self.spark, self.table).publish(self.folder)
-        self.lake.register(self.spark, self.quarantine, ensure_folder(self.spark, f"{self.folder}/loaded=false"), self.rest_schema)
-        return self.lake.register(self.spark, self.table, ensure_folder(self.spark, f"{self.folder}/loaded=true"), self.row_schema)
+        self.lake.register(self.spark, self.quarantine, self.rest_folder, self.rest_schema)
+        return self.lake.register(self.spark, self.table, self.row_folder, self.row_schema)
 
 
 def load_csv_lines(lines: DataFrame, lake: Lake, table: str, quarantine: str,
@@ -115,9 +136,8 @@ def landed_csv_ingest(landed: DataFrame, lake: Lake, table: str = "raw.player_st
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """Parsed data lines of every CSV member of every archive."""
-    members = csv_members(archives)
-    return L.data_lines(L.with_header(members), keep=("path", "member"))
+    """Parsed data lines of every CSV member of every archive, inflated in pieces."""
+    return L.piece_lines(csv_pieces(archives), keep=("path", "member"))
 
 
 def archive_ingest(archives: DataFrame, lake: Lake, table: str = "raw.player_stats",
@@ -127,6 +147,13 @@ def archive_ingest(archives: DataFrame, lake: Lake, table: str = "raw.player_sta
     return load_csv_lines(lines, lake, table, quarantine, ("archive", "member", "line_number"), files)
 
 
+def large_archive_ingest(spark: SparkSession, path: str | Sequence[str], lake: Lake, glob: str = "*.zip", table: str = "raw.player_stats",
+                         quarantine: str = "raw.archive_quarantine", files: int | None = None) -> DataFrame:
+    """Zip archives under ``path`` -> the raw zone table. Members are inflated piece by piece, so none is too large."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    return archive_ingest(reader.load(path), lake, table, quarantine, files)
+
+
 def zip_csv_scan(archives: DataFrame) -> DataFrame:
     """CSV members of zip archives as one table with the declared player schema (text names)."""
     return L.loadable(archive_lines(archives)).select(*L.text_player_columns())
@@ -300,6 +327,68 @@ def daily_refresh(landed: DataFrame, lake: Lake, files: int | None = None) -> Da
     return published.orderBy(F.desc_nulls_last("avg_value_to_performance_ratio"))
 
 
+def download_refresh(landed: DataFrame, archives: DataFrame, lake: Lake, files: int | None = None) -> DataFrame:
+    """Downloaded archives and landed CSV files -> one raw table -> typed zone -> country value report table.
+
+    All tables are written before the first of them moves to its new version, so a run that fails at any step
+    leaves the earlier ones as they were. A quarantined line names its file, its archive member (NULL for
+    a plain file) and its line number.
+    """
+    spark = landed.sparkSession
+    plain = L.parse_landed(landed).withColumn("member", F.lit(None).cast("string"))
+    lines = plain.unionByName(archive_lines(archives)).withColumnRenamed("path", "file")
+    load = Load(lines, lake, "raw.player_stats", "raw.quarantine", ("file", "member", "line_number"), files)
+    typed = to_text(load.rows())
+    typed_folder = lake.versions(spark, "typed.updated_types").write(typed, files)
+    written = spark.read.schema(typed.schema).parquet(typed_folder)
+    report = value_report(score_entities(kept_players(report_input(written))), ordered=False)
+    report_folder = lake.versions(spark, "report.country_value_report").write(report, files)
+    load.publish()
+    lake.switch(spark, "typed.updated_types", typed_folder, typed.schema, glob="part*.parquet")
+    published = lake.switch(spark, "report.country_value_report", report_folder, report.schema)
+    return published.orderBy(F.desc_nulls_last("avg_value_to_performance_ratio"))
+
+
+def late_file_backfill(landed: DataFrame, lake: Lake, table: str = "raw.player_stats_by_day",
+                       quarantine: str = "raw.quarantine_by_day") -> DataFrame:
+    """Keep the raw zone by the day that a file's path names, and renew single days when files land late.
+
+    The first load takes the files that landed on their day. Then each date on which late files landed has a backfill: it
+    writes the days of these files anew, from all files that had landed by then, and touches no other day. A
+    repeated backfill therefore changes nothing. Files whose path names no day are loaded first and never late.
+
+    Returns one row per day with CSV files: its rows after the first load and in the end, how many
+    backfills renewed it, and the date of the last one.
+    """
+    spark = landed.sparkSession
+    files = L.csv_only(landed).select("path", "content", path_day("path").alias("day"), utc_date("modification_time").alias("landing"))
+    late = F.coalesce(F.col("landing") > F.col("day"), F.lit(False))
+    versions = lake.versions(spark, table)
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        lines = L.parse_landed(some.select("path", "content"))
+        return marked_rows(lines.withColumn("day", path_day("path")), ("path", "line_number"), ["day"])
+
+    folder = versions.write(rows_of(files.where(~late)), partition_by=["loaded", "day"])
+    loaded, rest = (ensure_folder(spark, f"{folder}/loaded={x}") for x in ("true", "false"))
+    schema = T.StructType([*player_schema().fields, T.StructField("day", T.DateType())])
+    count = lambda name: spark.read.schema(schema).parquet(loaded).groupBy("day").agg(F.count("*").alias(name))
+    first = materialize(count("first_rows"), "rows-by-day")
+    arrivals = files.where(late).groupBy("landing").agg(F.collect_set("day").alias("days")).orderBy("landing").collect()
+    for arrival in arrivals:  # one row for each date
+        known = files.where(F.col("day").isin(arrival["days"]) & (~late | (F.col("landing") <= F.lit(arrival["landing"]))))
+        (rows_of(known).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("loaded", "day").parquet(folder))
+    versions.publish(folder)
+    rest_schema = T.StructType([f for f in rows_of(files).schema.fields if f.name not in ("loaded", *PLAYER_COLUMNS, "day")] + [schema["day"]])
+    for name, place, columns in ((table, loaded, schema), (quarantine, rest, rest_schema)):
+        lake.register_days(spark, name, place, columns)
+    days = files.where("day IS NOT NULL").groupBy("day").agg(
+        F.count_distinct(F.when(late, F.col("landing"))).alias("backfills"), F.max(F.when(late, F.col("landing"))).alias("last_backfill"))
+    return days.join(first, "day", "left").join(count("final_rows"), "day", "left").fillna(0, ["first_rows", "final_rows"]).select(
+        "day", "first_rows", "final_rows", "backfills", "last_backfill")
+
+
 def daily_report_history(landed: DataFrame) -> DataFrame:
     """The country value report of each landing day's files on their own.
 
@@ -370,3 +459,13 @@ def daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_report_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One country value report per landing day."""
     return daily_report_history(_landed(spark, tables_dir))
+
+
+def download_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run over downloaded archives and landed files together."""
+    return download_refresh(_landed(spark, tables_dir), _archives(spark, tables_dir), Lake(job_dir(spark, "download_refresh")))
+
+
+def late_file_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each landing day before and after the backfills of its late files."""
+    return late_file_backfill(_landed(spark, tables_dir), Lake(job_dir(spark, "late_file_backfill")))

@@ -68,6 +68,8 @@ def club_star_replacements(raw: DataFrame, count: int = 5, ratings: Sequence[str
     low = F.greatest(F.lit(bounds["low"]), F.coalesce(edge(F.col("star.total") - far), F.lit(bounds["low"])))
     high = F.least(F.lit(bounds["high"]), F.coalesce(edge(F.col("star.total") + far), F.lit(bounds["high"])))
     looking = star.join(reach, "home", "left").select("*", F.explode(F.sequence(low, high)).alias("slice"))
+    # A few rows that each meet many entries: a fixed number of partitions keeps them from being merged into one task.
+    looking = looking.repartition(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), "home", "slice")
     found = near(looking, entries).where(F.col("reach").isNull() | (F.col("apart") <= F.col("reach")))
     order = [F.col("apart"), F.col("value"), F.col("player"), F.asc_nulls_last("country"), F.asc_nulls_last("club"), *map(F.col, ratings)]
     return top_per_group(found, ["home"], order, count).select(

@@ -76,17 +76,26 @@ def _with_positions(headed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out.withColumns({f"__pos_{c}": F.array_position("__header", F.lit(c)).cast("int") for c in columns})
 
 
-def data_lines(files_with_header: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
+def piece_lines(pieces: DataFrame, keep: Sequence[str], columns: Sequence[str] = PLAYER_COLUMNS) -> DataFrame:
+    """Parsed data lines of files that come in pieces: ``content`` from line ``first_line`` on, and the file's ``header``."""
+    headed = pieces.withColumn("__text", file_text()).withColumn("__header", header_fields(file_text("header")))
+    return data_lines(_with_positions(headed, columns), keep, F.col("first_line"))
+
+
+def data_lines(files_with_header: DataFrame, keep: Sequence[str] = ("path",), first_line: Column | None = None) -> DataFrame:
     """One row per non-empty line after the header.
 
+    The text begins with line ``first_line``, or with the header if that is not given.
+
     Adds ``line_number`` (1-based physical line, the header is line 1), ``line`` (text
     without its line end, one character per byte), ``fields`` and ``field_count``.
     """
     carried = [c for c in files_with_header.columns if c.startswith("__pos_")] + ["__expected", *keep]
-    exploded = files_with_header.select(*carried, F.posexplode(F.split("__text", "\n", -1)).alias("__idx", "__raw"))
+    first = (F.lit(1) if first_line is None else first_line).alias("__first")
+    exploded = files_with_header.select(*carried, first, F.posexplode(F.split("__text", "\n", -1)).alias("__idx", "__raw"))
     lines = exploded.select(
         *carried,
-        (F.col("__idx") + 1).cast("bigint").alias("line_number"),
+        (F.col("__idx") + F.col("__first")).cast("bigint").alias("line_number"),
         strip_cr(F.col("__raw")).alias("line"),
     ).where((F.col("line_number") > 1) & (F.col("line") != ""))
     lines = lines.withColumn("fields", split_fields(F.col("line")))

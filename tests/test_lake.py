@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,54 @@ def test_a_failed_write_leaves_the_table_and_versions_can_be_undone(spark, scrat
     first, second = versions.history()
     versions.publish(first)
     assert versions.current() == first and versions.history() == [first, second, first]
+
+
+def test_late_files_renew_only_their_days(spark, scratch):
+    from tests.landing import csv_file, listing_row, player_values
+
+    at = lambda day: dt.datetime(2026, 7, day, 23, 30, tzinfo=dt.timezone.utc)
+    file = lambda n: csv_file([player_values(i) for i in range(n)])
+    rows = [("landing/day=2026-07-01/a.csv", 3, 1), ("landing/day=2026-07-01/b.csv", 4, 3), ("landing/day=2026-07-01/c.csv", 5, 4),
+            ("landing/day=2026-07-02/a.csv", 6, 2), ("landing/day=2026-07-03/a.csv", 7, 4), ("landing/day=2026-07-04/a.csv", 0, 4)]
+    listing = spark.createDataFrame([listing_row(path, file(n), at(day)) for path, n, day in rows], LISTING_SCHEMA)
+    lake = Lake(scratch)
+    found = {r["day"].day: tuple(r)[1:] for r in ingest.late_file_backfill(listing, lake, "days_test.raw", "days_test.rest").collect()}
+    day = lambda n: dt.date(2026, 7, n)
+    assert found == {1: (3, 12, 2, day(4)), 2: (6, 6, 0, None), 3: (0, 7, 1, day(4)), 4: (0, 0, 0, None)}
+    assert spark.table("days_test.raw").where("day = '2026-07-01'").count() == 12
+    folder = lake.versions(spark, "days_test.raw").current()
+    files = spark.read.parquet(f"{folder}/loaded=true").selectExpr("day(day) AS d", "_metadata.file_modification_time AS t")
+    written = {r["d"]: r["t"] for r in files.groupBy("d").agg(F.max("t").alias("t")).collect()}
+    assert written[2] < min(written[1], written[3])
+
+
+def test_download_refresh_joins_both_sources(spark, scratch):
+    from tests.landing import csv_file, listing_row, player_values, zip_bytes
+
+    content = [csv_file([player_values(i, club=f"Club {k}") for i in range(20)]) for k in range(3)]
+    plain = lambda *some: spark.createDataFrame([listing_row(f"landing/day=2026-07-01/{k}.csv", content[k]) for k in some], LISTING_SCHEMA)
+    zipped = lambda *some: spark.createDataFrame([listing_row(f"downloads/day=2026-07-01/{k}.zip", zip_bytes(
+        {"data/a.csv": content[k] + b"short,line\n", "README.txt": b"a,b"})) for k in some], LISTING_SCHEMA)
+    lake = Lake(scratch)
+    first = ingest.download_refresh(plain(0, 1), zipped(2), lake).collect()
+    assert spark.table("raw.player_stats").count() == spark.table("typed.updated_types").count() == 60
+    assert [tuple(r)[:3] for r in spark.table("raw.quarantine").collect()] == [("downloads/day=2026-07-01/2.zip", "data/a.csv", 22)]
+    assert sorted(first) == sorted(ingest.download_refresh(plain(0), zipped(1, 2), lake).collect())
+    broken = zipped(1).withColumn("content", F.lit(b"no archive"))
+    with pytest.raises(Exception, match="zip"):
+        ingest.download_refresh(plain(0), broken, lake)
+    assert spark.table("raw.player_stats").count() == 60 and sorted(spark.table("report.country_value_report").collect()) == sorted(first)
+
+
+def test_archive_members_in_pieces_give_the_same_lines(spark):
+    from scoutlake.sources import landed as L
+    from scoutlake.sources.archives import csv_pieces
+    from tests.landing import csv_file, listing_row, player_values, zip_bytes
+
+    content = csv_file([player_values(i) for i in range(50)], eol="\r\n", trailing_empty=True)
+    row = listing_row("x.zip", zip_bytes({"data/a.csv": content, "data/none.csv": b"", "note.txt": b"x"}))
+    archives = spark.createDataFrame([row], LISTING_SCHEMA)
+    whole = L.parse_landed(spark.createDataFrame([listing_row("x.csv", content)], LISTING_SCHEMA)).select("line_number", "fields").collect()
+    for size in (1, 700, 1 << 20):
+        lines = L.piece_lines(csv_pieces(archives, size), keep=("path", "member"))
+        assert sorted(map(tuple, lines.select("line_number", "fields").collect())) == sorted(map(tuple, whole))
