@@ -4,7 +4,7 @@ A text is the sequence of its five-word shingles, each labelled with its occurre
 A sketch takes the few smallest of them under one hash function and keeps their order in
 the text, so texts share a sketch when they share content in the same order. Texts that
 share any sketch are candidates; aligning their shingle sequences inside a diagonal band
-decides: they are near duplicates when the words that aligned shingles cover make up 0.8 or more of all
+decides: they are near duplicates when the words that line up with each other make up 0.8 or more of all
 words of both. So one changed word counts as one, though it breaks five shingles.
 
 Equal texts are grouped first and sketched once. In every group of candidates, texts are
@@ -53,6 +53,14 @@ def _labelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return label_occurrences(values, starts), starts
 
 
+def sequences(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The labelled shingles and the words of each text, as hashes."""
+    hashes, _, _, first = words(texts)
+    values, starts = shingles(hashes, first, WORDS)
+    values = label_occurrences(values, starts)
+    return [(values[starts[i]:starts[i + 1]], hashes[first[i]:first[i + 1]]) for i in range(len(texts))]
+
+
 def order_minhash(values: np.ndarray, size: int, count: int) -> np.ndarray:
     """``count`` sketches of a text's labelled shingles: the ``size`` smallest, in text order, as one hash."""
     seeds = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
@@ -72,30 +80,34 @@ def order_minhash(values: np.ndarray, size: int, count: int) -> np.ndarray:
     return out
 
 
-def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Share of the words of two texts that aligned shingles cover, 0 where it is certainly below ``least``.
+def alignment(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], least: float = SIMILARITY) -> float:
+    """Share of the words of two texts that line up, 0 where it is certainly below ``least``.
 
     Labelled shingles occur once in each text, so the longest common subsequence is the
-    longest increasing run of matching positions. Pairs farther from the diagonal than the
+    longest increasing run of matching positions. It anchors the words between: they are compared
+    in step with the anchor before them. Pairs farther from the diagonal than the
     allowed insertions and deletions cannot belong to a close enough alignment.
     """
-    shingles_of_both, words_of_both = len(a) + len(b), len(a) + len(b) + 2 * (WORDS - 1)
-    band = words_of_both * (1 - least) / (1 + least)
-    if not len(a) or not len(b) or abs(len(a) - len(b)) > band:
+    (a, words_a), (b, words_b) = one, other
+    total = len(words_a) + len(words_b)
+    band = total * (1 - least) / (1 + least)
+    if not len(a) or not len(b) or abs(len(words_a) - len(words_b)) > band:
         return 0.0
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= band
     order = np.argsort(i[near])
     i, j = i[near][order], j[near][order]
-    if len(j) < _LEAST * shingles_of_both:
-        return 0.0
-    if np.any(np.diff(j) < 0):
+    if np.any(np.diff(j) < 0) and len(j) >= _LEAST * (len(a) + len(b)):
         chain = longest_rise(j.tolist())
         i, j = i[chain], j[chain]
-        if len(j) < _LEAST * shingles_of_both:
-            return 0.0
-    covered = min(WORDS + int(np.minimum(np.diff(x), WORDS).sum()) for x in (i, j))
-    return covered / (words_of_both - covered)
+    if len(j) < _LEAST * (len(a) + len(b)):
+        return 0.0
+    at = np.arange(len(words_a))
+    anchor = np.maximum(np.searchsorted(i, at, side="right") - 1, 0)
+    facing = at + (j - i)[anchor]
+    inside = (facing >= 0) & (facing < np.append(j[1:], len(words_b))[anchor])  # what follows belongs to the next anchor
+    same = int((words_a[at[inside]] == words_b[facing[inside]]).sum())
+    return same / (total - same)
 
 
 def longest_rise(values: list[int]) -> list[int]:
@@ -143,9 +155,7 @@ def _sketched(texts: DataFrame, size: int, count: int) -> DataFrame:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in blocks(batch, "text_a"):
-            a, a_at = _labelled(part.column("text_a"))
-            b, b_at = _labelled(part.column("text_b"))
-            score = [alignment(a[a_at[i]:a_at[i + 1]], b[b_at[i]:b_at[i + 1]]) for i in range(part.num_rows)]
+            score = map(alignment, sequences(part.column("text_a")), sequences(part.column("text_b")))
             near = pa.array([s >= SIMILARITY - 1e-9 for s in score], pa.bool_())
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(near)
 

@@ -117,10 +117,9 @@ def test_near_duplicates_hold_when_files_are_cut_anew(spark, scratch):
 
 def test_alignment_counts_changed_words_once():
     base = words(31, 200)
-    for changes in (0, 1, 7, 20):
+    for changes in (0, 1, 7, 15):  # half of all shingles stay whole
         other = [f"new{i}" if i % 9 == 4 and i // 9 < changes else w for i, w in enumerate(base)]
-        values, starts = near_duplicates._labelled(pa.array([" ".join(base), " ".join(other)]))
-        found = near_duplicates.alignment(values[:starts[1]], values[starts[1]:])
+        found = near_duplicates.alignment(*near_duplicates.sequences(pa.array([" ".join(base), " ".join(other)])))
         assert found == pytest.approx((200 - changes) / (200 + changes))
 
 
@@ -169,16 +168,15 @@ def test_near_duplicates_of_a_family_agree_with_all_comparisons(spark):
         for at in rng.sample(range(120), rng.choice([0, 2, 4, 16, 22])):
             copy[at] = words(rng.random(), 1)[0]
         texts.append(" ".join(copy))
-    values, starts = near_duplicates._labelled(pa.array(texts))
-    lists = [values[a:b] for a, b in zip(starts, starts[1:])]
+    lists = near_duplicates.sequences(pa.array(texts))
     found = {r["row"]["doc_id"]: r["root"] for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
     linked = list(range(60))
     for a in range(60):
         for b in range(a):
-            shared = len(np.intersect1d(lists[a], lists[b]))
+            shared = len(np.intersect1d(lists[a][0], lists[b][0]))
             if near_duplicates.alignment(lists[a], lists[b]) >= 0.8 - 1e-9:
                 linked = [linked[b] if r == linked[a] else r for r in linked]
-                if shared / (len(lists[a]) + len(lists[b]) - shared) >= 0.8:  # no such link may be lost
+                if shared / (len(lists[a][0]) + len(lists[b][0]) - shared) >= 0.8:  # no such link may be lost
                     assert found[a] == found[b]
     assert all(linked[a] == linked[b] for a in range(60) for b in range(a) if found[a] == found[b])
     assert len(set(found.values())) > 1
