@@ -8,6 +8,7 @@ the same state as one clean run.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -389,6 +390,55 @@ def late_file_backfill(landed: DataFrame, lake: Lake, table: str = "raw.player_s
         "day", "first_rows", "final_rows", "backfills", "last_backfill")
 
 
+def publish_days(landed: DataFrame, lake: Lake, table: str = "raw.player_stats", quarantine: str = "raw.quarantine") -> DataFrame:
+    """Each day's CSV exports as a new version of the raw zone, which replaces the one before as a whole.
+
+    The day is the one that a file's path names; files that name none are the first version. All days are
+    written in one pass, and the table moves on day by day only once every row is there, so a failed load changes
+    nothing. Loading a day again replaces its version. Earlier versions stay: ``kept_versions`` lists them, and
+    ``lake.switch`` makes one current again. The quarantine table holds the malformed lines of this load by day.
+    """
+    spark = landed.sparkSession
+    files = L.csv_only(landed)
+    lines = L.parse_landed(files.select("path", "content")).withColumn("day", path_day("path"))
+    marked = marked_rows(lines, ("path", "line_number"), ["day"])
+    versions = lake.versions(spark, table)
+    folder = versions.write(marked, partition_by=["loaded", "day"])
+    days = sorted((r["day"] for r in files.select(path_day("path").alias("day")).distinct().collect()), key=lambda d: (d is not None, d))
+    for day in days:
+        versions.publish(ensure_folder(spark, f"{folder}/loaded=true/day={day or '__HIVE_DEFAULT_PARTITION__'}"))
+    kinds = {f.name: f for f in marked.schema.fields}
+    rest = T.StructType([f for name, f in kinds.items() if name not in ("loaded", "day", *PLAYER_COLUMNS)] + [kinds["day"]])
+    lake.register_days(spark, quarantine, ensure_folder(spark, f"{folder}/loaded=false"), rest)
+    if not days:
+        return spark.createDataFrame([], player_schema())
+    return lake.register(spark, table, versions.current(), player_schema())
+
+
+def kept_versions(spark: SparkSession, lake: Lake, table: str = "raw.player_stats") -> list[tuple[dt.date | None, str]]:
+    """Day and folder of each version that ``publish_days`` made, in the order of the days."""
+    days = {folder.rpartition("/day=")[2]: folder for folder in lake.versions(spark, table).history()}
+    named = {None if day.startswith("__") else dt.date.fromisoformat(day): folder for day, folder in days.items()}
+    return sorted(named.items(), key=lambda version: (version[0] is not None, version[0]))
+
+
+def version_changes(spark: SparkSession, lake: Lake, table: str = "raw.player_stats") -> DataFrame:
+    """Per kept version and country, its rows and those of the version before; a country missing on one side counts 0 there."""
+    kept = kept_versions(spark, lake, table)
+    numbers = spark.createDataFrame([(n, day) for n, (day, _) in enumerate(kept, 1)], "version long, day date")
+    if not kept:
+        return numbers.selectExpr("version", "day", "'' AS country", "0L AS rows", "0L AS previous_rows")
+    stored = spark.read.schema(player_schema()).parquet(*[folder for _, folder in kept])
+    counts = stored.groupBy(path_day("_metadata.file_path").alias("day"), "country").agg(F.count("*").alias("rows"))
+    counted = counts.join(F.broadcast(numbers.withColumnRenamed("day", "of")), F.col("day").eqNullSafe(F.col("of")))
+    # Each count stands in its own version and in the next one.
+    sides = F.explode(F.array(F.struct("version", "rows", F.lit(0).cast("long").alias("previous_rows")),
+                              F.struct((F.col("version") + 1).alias("version"), F.lit(0).cast("long").alias("rows"), F.col("rows").alias("previous_rows"))))
+    changes = counted.select("country", sides.alias("side")).groupBy("side.version", "country").agg(
+        F.sum("side.rows").alias("rows"), F.sum("side.previous_rows").alias("previous_rows"))
+    return changes.join(F.broadcast(numbers), "version").select("version", "day", "country", "rows", "previous_rows")
+
+
 def daily_report_history(landed: DataFrame) -> DataFrame:
     """The country value report of each landing day's files on their own.
 
@@ -469,3 +519,10 @@ def download_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_file_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each landing day before and after the backfills of its late files."""
     return late_file_backfill(_landed(spark, tables_dir), Lake(job_dir(spark, "late_file_backfill")))
+
+
+def raw_zone_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day's export changed in the raw zone, country by country."""
+    lake = Lake(job_dir(spark, "raw_zone_versions"))
+    publish_days(_landed(spark, tables_dir), lake, "raw.player_stats_versions", "raw.quarantine_versions")
+    return version_changes(spark, lake, "raw.player_stats_versions")

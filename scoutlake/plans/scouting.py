@@ -1,4 +1,4 @@
-"""Scouting lists: replacements for each club's star, and groups of players who play alike."""
+"""Scouting lists: replacements for each club's star, the best buys, and groups of players who play alike."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.functions.money import parse_money
+from scoutlake.operators.frontier import frontier
 from scoutlake.operators.grouping import top_per_group
 from scoutlake.plans.ingest import Lake
 from scoutlake.plans.scoring import kept_players
@@ -78,6 +79,14 @@ def club_star_replacements(raw: DataFrame, count: int = 5, ratings: Sequence[str
         F.sqrt("apart").alias("distance"))
 
 
+def bargain_frontier(raw: DataFrame, ratings: Sequence[str] = SCORED_RATINGS) -> DataFrame:
+    """The entries that no other one matches on price and all ``ratings``: the best buys, however skills are weighted.
+
+    An entry is left out if another costs no more, is at least as high in every rating, and is cheaper or higher somewhere.
+    """
+    return frontier(priced_entries(raw, ratings).where("value > 0"), high=ratings, low=["value"])
+
+
 # Playing styles ------------------------------------------------------------------------
 
 #: Rows that the first centres are chosen from, at most, and how often that is tried.
@@ -191,3 +200,8 @@ def club_star_replacements_job(spark: SparkSession, tables_dir: str) -> DataFram
 def playing_styles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight playing styles over all player entries."""
     return playing_styles(read_input(spark, tables_dir, "player_stats"), Lake(job_dir(spark, "playing_styles")))
+
+
+def bargain_frontier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attackers whom no one beats on price and all scored ratings at once."""
+    return bargain_frontier(read_input(spark, tables_dir, "player_stats"))

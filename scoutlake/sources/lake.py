@@ -62,7 +62,8 @@ class Versions:
 
     Publishing adds an empty marker to ``root/_published``, named by a growing number and the
     version's folder. The last marker names the current version, so the change takes effect at once and as
-    a whole, and an earlier version can be published again. Nothing is deleted here.
+    a whole, and an earlier version can be published again. A version may also be one part of such a folder, such as
+    a day's. Nothing is deleted here.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -76,7 +77,7 @@ class Versions:
         """The folders published so far, the current one last."""
         path, fs = self._path("_published")
         names = sorted(str(s.getPath().getName()) for s in fs.listStatus(path)) if fs.exists(path) else []
-        return [f"{self.root}/{name.partition('.')[2]}" for name in names]
+        return [f"{self.root}/{name.partition('.')[2].replace('.', '/')}" for name in names]
 
     def current(self) -> str | None:
         return (self.history() or [None])[-1]
@@ -90,7 +91,7 @@ class Versions:
 
     def publish(self, folder: str) -> None:
         """Make the version in ``folder`` the current one."""
-        path, fs = self._path(f"_published/{len(self.history()) + 1:09d}.{folder.rpartition('/')[2]}")
+        path, fs = self._path(f"_published/{len(self.history()) + 1:09d}.{folder.removeprefix(self.root + '/').replace('/', '.')}")
         fs.create(path, False).close()
 
 

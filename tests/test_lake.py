@@ -144,11 +144,13 @@ def test_download_refresh_joins_both_sources(spark, scratch):
     first = ingest.download_refresh(plain(0, 1), zipped(2), lake).collect()
     assert spark.table("raw.player_stats").count() == spark.table("typed.updated_types").count() == 60
     assert [tuple(r)[:3] for r in spark.table("raw.quarantine").collect()] == [("downloads/day=2026-07-01/2.zip", "data/a.csv", 22)]
-    assert sorted(first) == sorted(ingest.download_refresh(plain(0), zipped(1, 2), lake).collect())
+    # Means may differ in the last digit, as their terms are added in another order.
+    rounded = lambda rows: sorted((r[0], *(round(x, 6) for x in r[1:])) for r in rows)
+    assert rounded(first) == rounded(ingest.download_refresh(plain(0), zipped(1, 2), lake).collect())
     broken = zipped(1).withColumn("content", F.lit(b"no archive"))
     with pytest.raises(Exception, match="zip"):
         ingest.download_refresh(plain(0), broken, lake)
-    assert spark.table("raw.player_stats").count() == 60 and sorted(spark.table("report.country_value_report").collect()) == sorted(first)
+    assert spark.table("raw.player_stats").count() == 60 and rounded(spark.table("report.country_value_report").collect()) == rounded(first)
 
 
 def test_archive_members_in_pieces_give_the_same_lines(spark):
@@ -163,3 +165,37 @@ def test_archive_members_in_pieces_give_the_same_lines(spark):
     for size in (1, 700, 1 << 20):
         lines = L.piece_lines(csv_pieces(archives, size), keep=("path", "member"))
         assert sorted(map(tuple, lines.select("line_number", "fields").collect())) == sorted(map(tuple, whole))
+
+
+def test_each_day_is_a_version_that_can_be_restored(spark, scratch):
+    from tests.landing import csv_file, listing_row, player_values
+
+    def listing(*files):
+        return spark.createDataFrame([listing_row(f"landing/{where}/{n}.csv", csv_file([player_values(i) for i in some]) + end)
+                                      for n, (where, some, end) in enumerate(files)], LISTING_SCHEMA)
+
+    lake, table = Lake(scratch), "versions_test.raw"
+    day = lambda n: f"day=2026-07-0{n}"
+    files = [(day(3), [0, 3, 1], b"short,line\n"), (day(1), [0, 1, 2], b""), (day(1), [0, 1, 2], b""), (day(2), [], b"short\n")]
+    expected = {(1, 1, "Land0", 2, 0), (1, 1, "Land1", 2, 0), (1, 1, "Land2", 2, 0),
+                (2, 2, "Land0", 0, 2), (2, 2, "Land1", 0, 2), (2, 2, "Land2", 0, 2), (3, 3, "Land0", 2, 0), (3, 3, "Land1", 1, 0)}
+    changes = lambda: {(r[0], r[1] and r[1].day, *r[2:]) for r in map(tuple, ingest.version_changes(spark, lake, table).collect())}
+    for _ in range(2):  # a rerun gives the same versions
+        assert ingest.publish_days(listing(*files), lake, table, "versions_test.rest").count() == spark.table(table).count() == 3
+        assert changes() == expected
+    assert {(r["path"], r["line_number"]) for r in spark.table("versions_test.rest").collect()} == {
+        (f"landing/{day(3)}/0.csv", 5), (f"landing/{day(2)}/3.csv", 2)}
+    broken = listing((day(4), [1], b"")).withColumn("content", F.raise_error(F.lit("unreadable")).cast("binary"))
+    with pytest.raises(Exception, match="unreadable"):
+        ingest.publish_days(broken, lake, table, "versions_test.rest")
+    assert spark.table(table).count() == 3 and changes() == expected
+    first = ingest.kept_versions(spark, lake, table)[0][1]
+    assert lake.switch(spark, table, first, spark.table(table).schema).count() == 6 and changes() == expected
+    ingest.publish_days(listing(("elsewhere", [5], b"")), lake, table, "versions_test.rest")
+    assert changes() == {(1, None, "Land2", 1, 0), (2, 1, "Land2", 2, 1)} | {(v + 1, *rest) for v, *rest in expected if (v, rest[1]) != (1, "Land2")}
+
+
+def test_no_files_make_no_versions(spark, scratch):
+    lake = Lake(scratch)
+    assert ingest.publish_days(spark.createDataFrame([], LISTING_SCHEMA), lake, "versions_test.none", "versions_test.none_left").count() == 0
+    assert ingest.version_changes(spark, lake, "versions_test.none").count() == 0
