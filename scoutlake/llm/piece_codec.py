@@ -143,9 +143,14 @@ def segment_short(texts: list[str], vocabulary: Pieces) -> list[bytes]:
 
 
 def segment(text: str, vocabulary: Pieces) -> Iterator[int]:
-    """The ids of the highest-scoring segmentation, committed as soon as they are certain."""
+    """The ids of the highest-scoring segmentation, committed soon after they are certain.
+
+    The paths are followed back only when the window has doubled since the last time. So the time stays
+    in proportion to the length, even where they never meet, as in a long run of one letter.
+    """
     starts, longest, size = vocabulary.starts, vocabulary.longest, len(text)
     base, score, back = 0, [0.0], [(0, ())]  # back: where the last piece began, and its ids
+    retained = 0
     for at in range(0, size, 2 * longest):
         stop = min(size, at + 2 * longest)
         new = min(size, stop + longest) + 1 - base - len(score)
@@ -164,6 +169,8 @@ def segment(text: str, vocabulary: Pieces) -> Iterator[int]:
                 if reached + _BYTE_SCORE * len(raw) > score[begin + 1 - base]:
                     score[begin + 1 - base] = reached + _BYTE_SCORE * len(raw)
                     back[begin + 1 - base] = begin, tuple(vocabulary.byte_ids[b] for b in raw)
+        if stop < size and len(score) < 2 * retained:
+            continue
         # Every further path goes on from one of these positions.
         alive = {end for end in range(stop, base + len(score)) if score[end - base] > -math.inf}
         while len(alive) > 1:
@@ -178,6 +185,7 @@ def segment(text: str, vocabulary: Pieces) -> Iterator[int]:
         for ids in reversed(steps):
             yield from ids
         score, back, base = score[meet - base:], back[meet - base:], meet
+        retained = len(score)
 
 
 def decoder(vocabulary: Pieces):

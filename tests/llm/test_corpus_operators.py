@@ -190,6 +190,13 @@ def test_pieces_restore_every_text(spark):
     assert [found[i]["restored"] for i in range(len(texts))] == texts
 
 
+def test_long_words_without_a_common_boundary_come_back():
+    vocabulary = piece_codec.Pieces.load(piece_codec.default_model())
+    texts = ["a" * 200_000, "-" * 50_000 + "ab" * 50_000, "x" * 63 + " " + "x" * 64]
+    restored = piece_codec.decoder(vocabulary)
+    assert [restored(np.frombuffer(ids, np.int32).tolist()) for ids in piece_codec.Encoder(vocabulary).encode(texts)] == texts
+
+
 def test_streamed_segmentation_is_the_best_one():
     rng = random.Random(4)
     pieces = {p: (i, -rng.random() * 5) for i, p in enumerate({"".join(rng.choices("ab", k=rng.randint(1, 4))) for _ in range(40)} | {"a", "b"})}
