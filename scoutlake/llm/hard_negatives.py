@@ -164,9 +164,9 @@ def _searched(blocks: DataFrame, anchors: DataFrame, same_label: bool, window: t
 
     slots = max(1, blocks.count())
     payload = F.struct("ids", "labels", "scores", "size", "vectors")
-    spread = blocks.select(F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int").alias("slot"), payload.alias("rows")).repartition(slots, "slot")
-    every = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"), payload.alias("anchors"))
-    return spread.join(every, "slot").select("rows", "anchors").mapInArrow(search, "anchor long, place int, other long, score double")
+    spread = blocks.select(payload.alias("rows")).repartition(slots, F.xxhash64("rows.ids"))
+    # The anchors are stored once; Spark knows their size and broadcasts them only if they are few.
+    return spread.crossJoin(anchors.select(payload.alias("anchors"))).mapInArrow(search, "anchor long, place int, other long, score double")
 
 
 def _first(found: DataFrame, count: int) -> DataFrame:

@@ -117,3 +117,12 @@ def test_empty_tables_give_empty_results(spark):
     assert repeated_passages.remove_repeats(empty).count() == periodic_runs.collapse_runs(empty).count() == 0
     vectors = spark.createDataFrame([], "id long, label int, vector array<double>")
     assert hard_negatives.hard_negatives(vectors, F.lit(True)).count() == 0
+
+
+def test_anchors_are_not_copied_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ROWS", 4)
+    vectors = spark.createDataFrame([(i, i % 2, [float(i), 1.0]) for i in range(40)], "id long, label long, vector array<double>")
+    blocks = hard_negatives._packed(vectors.selectExpr("id", "label", "CAST(array() AS array<double>) AS scores", "vector"))
+    found = hard_negatives._searched(blocks, blocks, True, (50, 95), 5)
+    assert "explode" not in found._jdf.queryExecution().toString()
+    assert found.select("anchor").distinct().count() == 40
