@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoutlake.sources.tables import materialize
+
 
 def group_means(df: DataFrame, by: Sequence[str], measures: Sequence[str], prefix: str = "avg_") -> DataFrame:
     """Per group, the mean of each measure skipping its own NULLs; a NULL key is a group.
@@ -58,9 +60,9 @@ def top_distinct_per_group(
 ) -> DataFrame:
     """Like ``top_per_group`` after collapsing rows equal in every ``order`` key.
 
-    ``dense_rank`` gives copies the same number, so ``dense_rank <= k`` keeps exactly
-    the copies of the first ``k`` distinct rows; it also plans as a window group
-    limit. A final distinct leaves one row per rank.
+    Copies are removed before the rows are ranked, spread over all tasks by their whole
+    content: however often the first ``k`` rows of a group repeat, ranking it reads few rows.
+    ``dense_rank <= k`` plans as a window group limit.
 
     ``lead`` names the first order key when it is sorted descending. A row among the
     first ``k`` distinct rows can never have a ``lead`` value below the group's
@@ -75,11 +77,12 @@ def top_distinct_per_group(
         values = values.distinct()
         nth = F.dense_rank().over(Window.partitionBy("__key").orderBy(F.col("__lead").desc()))
         cut = values.withColumn("__n", nth).where(F.col("__n") == k).select("__key", F.col("__lead").alias("__cut"))
+        # Written once, so that Spark knows how small it is and does not gather the rows by group to join them.
+        cut = materialize(cut, "group-cuts")
         keyed = df.withColumn("__key", key).join(cut, "__key", "left")
         df = keyed.where(F.col("__cut").isNull() | (F.col(lead) >= F.col("__cut"))).drop("__key", "__cut")
     w = Window.partitionBy(*by).orderBy(*order)
-    ranked = df.withColumn(rank_name, F.dense_rank().over(w)).where(F.col(rank_name) <= k)
-    return ranked.distinct()
+    return df.distinct().withColumn(rank_name, F.dense_rank().over(w)).where(F.col(rank_name) <= k)
 
 
 def rank_within_groups(

@@ -82,3 +82,10 @@ def test_top_distinct_cut_keeps_exact_result(spark):
     for g in {r[0] for r in rows}:
         distinct = sorted({(-s, n) for gg, s, n in rows if gg == g})[:4]
         assert [(x[1], x[2]) for x in sorted((r for r in cut if r[0] == g), key=lambda r: r[3])] == [(-a, b) for a, b in distinct]
+
+
+def test_leaders_are_found_without_gathering_each_group(spark):
+    rows = spark.createDataFrame([("a", n % 20, f"name {n % 40}") for n in range(400)], "kind string, score int, name string")
+    top = top_distinct_per_group(rows, ["kind"], [F.desc("score"), F.col("name")], 3, lead="score")
+    assert "SortMergeJoin" not in top._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["rank"], r["score"], r["name"]) for r in top.collect()) == [(1, 19, "name 19"), (2, 19, "name 39"), (3, 18, "name 18")]
