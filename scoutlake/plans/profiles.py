@@ -112,22 +112,20 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
 def near_duplicate_entries(raw: DataFrame) -> DataFrame:
     """Groups of raw rows equal in every column but age that hold two or more ages.
 
-    Three steps keep the wide grouping keys in typed hash aggregates, which combine
-    map-side: rows per (all columns) first, then ages and rows per group without age,
-    and only for the few groups that qualify the sorted list of ages. Collecting a
-    set per group over all rows would push every row of a task through a spilling
-    sort once the task sees more than a handful of groups.
+    Hashes of the wide grouping keys tell first which rows can belong to such a group: those
+    whose hash has several ages. Only these rows are then grouped by the keys themselves, so
+    different rows with equal hashes stay apart.
     """
     keys = [c for c in PLAYER_COLUMNS if c != "age"]
-    group_key = F.struct(*keys).alias("__group")
-    per_age = raw.groupBy(group_key, F.col("age")).agg(F.count(F.lit(1)).alias("__n"))
-    groups = per_age.groupBy("__group").agg(
-        F.count(F.lit(1)).alias("__ages"), F.sum("__n").alias("rows")
+    hashed = raw.withColumn("__hash", F.xxhash64(*keys))
+    ages = hashed.groupBy("__hash").agg(
+        F.min("age").alias("__low"), F.max("age").alias("__high"), F.count("age").alias("__known"), F.count(F.lit(1)).alias("__rows"))
+    several = ages.where((F.col("__low") < F.col("__high")) | ((F.col("__known") > 0) & (F.col("__known") < F.col("__rows"))))
+    rows = hashed.join(several.select("__hash"), "__hash", "left_semi")
+    per_age = rows.groupBy(F.struct(*keys).alias("__group"), F.col("age")).agg(F.count(F.lit(1)).alias("__n"))
+    out = per_age.groupBy("__group").agg(
+        F.count(F.lit(1)).alias("__ages"), F.sum("__n").alias("rows"), F.array_sort(F.collect_list("age")).alias("ages")
     ).where(F.col("__ages") >= 2)
-    ages = per_age.join(groups.select("__group"), "__group", "left_semi").groupBy("__group").agg(
-        F.array_sort(F.collect_list("age")).alias("ages")
-    )
-    out = groups.join(ages, "__group", "inner")
     return out.select(*[F.col(f"__group.{c}").alias(c) for c in ("player", "country", "club", "value")], "ages", "rows")
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions.money import lenient_float
 from scoutlake.plans.insights import age_band
+from scoutlake.plans.profiles import near_duplicate_entries
 from scoutlake.sources.lake import write_snapshot
 from scoutlake.sources.landed import split_fields
+from tests.players import enc, player_row, players_df
 
 
 def test_a_line_with_many_quotes_splits_like_the_csv_module(spark):
@@ -45,3 +47,11 @@ def test_a_snapshot_of_its_own_cached_rows_loses_nothing(spark, scratch):
     finally:
         cached.unpersist()
     assert spark.read.parquet(f"{scratch}/own").count() in (3, 5)
+
+
+def test_only_likely_repeats_are_grouped_by_all_columns(spark):
+    rows = [player_row(enc("Ada"), "Northland", enc("Alpha"), "$1.000", age) for age in (20, 21, 21, None)]
+    rows += [player_row(enc("Ben"), None, None, None, age) for age in (30, 30)] + [player_row(enc("Cy"), None, None, None, None)] * 2
+    found = near_duplicate_entries(players_df(spark, rows))
+    assert [(bytes(r.player), r.ages, r.rows) for r in found.collect()] == [(b"Ada", [20, 21], 4)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(__group") <= 2
