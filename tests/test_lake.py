@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoutlake.plans import ingest
 from scoutlake.plans.ingest import Lake
 from scoutlake.sources.lake import data_files, register_external, write_snapshot
-from tests.landing import LISTING_SCHEMA
+from tests.landing import LISTING_SCHEMA, csv_file, listing_row, player_values
 from tests.players import GOLDEN_ROWS, players_df
 from tests.test_landed import brute_force, odd_listing
 
@@ -199,3 +199,13 @@ def test_no_files_make_no_versions(spark, scratch):
     lake = Lake(scratch)
     assert ingest.publish_days(spark.createDataFrame([], LISTING_SCHEMA), lake, "versions_test.none", "versions_test.none_left").count() == 0
     assert ingest.version_changes(spark, lake, "versions_test.none").count() == 0
+
+
+def test_a_backfill_parses_each_file_once(spark, scratch, monkeypatch):
+    calls, parse = [], ingest.L.parse_landed
+    monkeypatch.setattr(ingest.L, "parse_landed", lambda *given: calls.append(given) or parse(*given))
+    on = lambda day: dt.datetime(2026, 7, day, 12, 0, tzinfo=dt.timezone.utc)
+    files = [listing_row(f"landing/day=2026-07-01/{day}.csv", csv_file([player_values(day)]), on(day)) for day in (1, 2, 3)]
+    report = ingest.late_file_backfill(spark.createDataFrame(files, LISTING_SCHEMA), Lake(scratch), "raw.parsed_once", "raw.parsed_once_quarantine")
+    assert [tuple(r) for r in report.collect()] == [(dt.date(2026, 7, 1), 1, 3, 2, dt.date(2026, 7, 3))]
+    assert len(calls) == 1
