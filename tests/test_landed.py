@@ -193,3 +193,14 @@ def test_conversion_keeps_decimals_and_files_without_lines(spark, scratch):
     assert spark.read.parquet(f"{scratch}/landing/day=2026-07-02/header.parquet").count() == 0
     only_header = listing.where("path LIKE '%header.csv'")
     assert ingest.convert_landed_csv(only_header, f"{scratch}-header").count() == 0
+
+
+def test_files_of_one_kind_are_converted_together(spark, scratch, monkeypatch):
+    files = [listing_row(f"landing/it's {i}.csv", csv_file([player_values(i), player_values(i + 1)])) for i in range(5)]
+    listing = spark.createDataFrame(files, LISTING_SCHEMA)
+    monkeypatch.setattr(ingest, "write_snapshot", None)  # which writes one dataset at a time
+    for _ in range(2):  # the second run replaces the datasets
+        found = ingest.convert_landed_csv(listing, scratch)
+        assert sorted((r.source_path, r.player) for r in found.collect()) == sorted(
+            (path, f"Player {i + k}") for i, (path, *_) in enumerate(files) for k in (0, 1))
+    assert spark.read.parquet(f"{scratch}/landing/it's 3.parquet").count() == 2
