@@ -6,12 +6,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutlake.functions.money import parse_money
 from scoutlake.operators.frontier import frontier
-from scoutlake.operators.grouping import top_per_group
+from scoutlake.operators.grouping import top_per_group, with_position
 from scoutlake.plans.ingest import Lake
 from scoutlake.plans.scoring import kept_players
 from scoutlake.schema import RATINGS, SCORED_RATINGS
@@ -19,10 +19,8 @@ from scoutlake.sources.tables import job_dir, materialize, read_input
 
 # Replacements for stars ----------------------------------------------------------------
 
-#: Width of a slice of players with about the same sum of ratings.
-SLICE = 10
-#: One of so many entries gives the first guess of how near the nearest ones are.
-GUESS_FROM = 8
+#: Stars that are compared with a block of entries at once.
+STARS = 1024
 
 
 def priced_entries(raw: DataFrame, ratings: Sequence[str] = SCORED_RATINGS) -> DataFrame:
@@ -31,49 +29,90 @@ def priced_entries(raw: DataFrame, ratings: Sequence[str] = SCORED_RATINGS) -> D
     return rows.where(" AND ".join(f"{c} IS NOT NULL" for c in ("value", *ratings))).distinct()
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of entries as one row of packed numbers."""
+    for batch in batches:
+        if batch.num_rows:
+            row, own, value = (batch.column(c).to_numpy() for c in ("row", "own", "value"))
+            skills = batch.column("skills").flatten().to_numpy().astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (row, own, value, skills)], names=["row", "own", "value", "skills"])
+
+
+def nearest_cheaper(stars: np.ndarray, prices: np.ndarray, skills: np.ndarray, values: np.ndarray, own: np.ndarray,
+                    best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (star, entry) with their squared distance: for each star the nearest cheaper entries of other clubs.
+
+    Entries come in order of value; of equally near ones the first count. ``own`` is each entry's star, if that is
+    among ``stars``, else -1. ``best`` holds the smallest distances found for each star so far, in order, and is
+    brought up to date; entries farther away than all of these are left out.
+    """
+    count, n = best.shape[1], len(skills)
+    widest = max(np.abs(stars).max(), np.abs(skills).max())
+    kind = np.float32 if 4 * stars.shape[1] * widest ** 2 < 2 ** 24 else np.float64  # whole numbers stay exact
+    square = lambda x: (x ** 2).sum(axis=1, keepdims=True)
+    left = np.hstack((-2 * stars, square(stars), np.ones((len(stars), 1)))).astype(kind)
+    right = np.hstack((skills, np.ones((n, 1)), square(skills))).astype(kind)
+    apart = left @ right.T
+    cheaper = np.searchsorted(values, prices)
+    for i in np.flatnonzero(cheaper < n):
+        apart[i, cheaper[i]:] = np.inf
+    apart[own[own >= 0], np.flatnonzero(own >= 0)] = np.inf
+    reach = best[:, -1]
+    if n > count and np.isinf(reach).any():
+        reach = np.minimum(reach, np.partition(apart, count - 1, axis=1)[:, count - 1])
+    star, entry = np.nonzero(apart <= np.minimum(reach, np.finfo(kind).max).astype(kind)[:, None])
+    far = apart[star, entry].astype(float)
+    order = np.lexsort((entry, far, star))
+    star, entry, far = star[order], entry[order], far[order]
+    place = np.arange(len(star)) - np.searchsorted(star, star)
+    star, entry, far, place = (x[place < count] for x in (star, entry, far, place))
+    found = np.full(best.shape, np.inf)
+    found[star, place] = far
+    best[:] = np.sort(np.hstack((best, found)), axis=1)[:, :count]
+    return star, entry, far
+
+
 def club_star_replacements(raw: DataFrame, count: int = 5, ratings: Sequence[str] = SCORED_RATINGS) -> DataFrame:
     """For each club's most valuable entry, the ``count`` most similar cheaper entries of other clubs.
 
-    Similar means a small Euclidean distance over the raw ``ratings``. The search is exact, but does not
-    compare every star with every entry: two players whose ratings add up to sums s and t are at least
-    |s - t| / sqrt(number of ratings) apart. A part of the entries near a star's sum gives a distance within which
-    ``count`` candidates surely lie; only the slices of entries that this distance can reach are then joined.
+    Similar means a small Euclidean distance over the raw ``ratings``. The search is exact: blocks of stars meet
+    blocks of entries, and one matrix product gives all distances between two blocks. Each task remembers how near
+    the nearest entries of a star are so far, so few pairs leave it. Only these are joined with the entries' texts.
     """
-    total = F.lit(0)
-    for c in ratings:
-        total = total + F.col(c)
-    slices = F.floor(total / SLICE).cast("int")
-    entries = materialize(priced_entries(raw, ratings).withColumn("total", total).withColumn("slice", slices), "priced-entries")
+    entries = priced_entries(raw, ratings).withColumn("row", F.monotonically_increasing_id())
+    entries = materialize(entries, "priced-entries")  # row numbers are made once
     best = [F.desc("value"), *[F.desc(c) for c in ratings], "player", F.asc_nulls_last("country")]
     star = top_per_group(entries.where("club IS NOT NULL"), ["club"], best, 1).select(F.struct("*").alias("star"), F.col("club").alias("home"))
-    star = materialize(star, "stars")
-
-    def near(stars: DataFrame, rows: DataFrame) -> DataFrame:
-        """Stars, exploded to the slices they look into, with the candidates found there and their squared distance."""
-        pairs = stars.join(rows, "slice").where(
-            (F.col("value") < F.col("star.value")) & F.coalesce(F.col("club") != F.col("home"), F.lit(True)))
-        apart = F.lit(0)
-        for c in ratings:
-            apart = apart + (F.col(c) - F.col(f"star.{c}")) * (F.col(c) - F.col(f"star.{c}"))
-        return pairs.withColumn("apart", apart)
-
-    part = entries.where(F.pmod(F.xxhash64("player", "club", "value"), F.lit(GUESS_FROM)) == 0)
-    around = F.explode(F.sequence(F.col("star.slice") - 1, F.col("star.slice") + 1)).alias("slice")
-    first = top_per_group(near(star.select("*", around), part).select("home", "apart"), ["home"], [F.col("apart")], count)
-    reach = first.where(F.col("rank") == count).select("home", F.col("apart").alias("reach"))
-    bounds = entries.agg(F.min("slice").alias("low"), F.max("slice").alias("high")).first()
-    if bounds["low"] is None:
-        bounds = {"low": 0, "high": 0}
-    far = F.ceil(F.sqrt(F.col("reach") * len(ratings)) + 1e-6)
-    edge = lambda to: F.floor(to / SLICE).cast("int")
-    low = F.greatest(F.lit(bounds["low"]), F.coalesce(edge(F.col("star.total") - far), F.lit(bounds["low"])))
-    high = F.least(F.lit(bounds["high"]), F.coalesce(edge(F.col("star.total") + far), F.lit(bounds["high"])))
-    looking = star.join(reach, "home", "left").select("*", F.explode(F.sequence(low, high)).alias("slice"))
-    # A few rows that each meet many entries: a fixed number of partitions keeps them from being merged into one task.
-    looking = looking.repartition(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), "home", "slice")
-    found = near(looking, entries).where(F.col("reach").isNull() | (F.col("apart") <= F.col("reach")))
-    order = [F.col("apart"), F.col("value"), F.col("player"), F.asc_nulls_last("country"), F.asc_nulls_last("club"), *map(F.col, ratings)]
-    return top_per_group(found, ["home"], order, count).select(
+    star = materialize(with_position(star, [F.col("home")], "number"), "stars")
+    block, place = F.floor(F.col("number") / STARS).alias("block"), (F.col("number") % STARS).alias("place")
+    packed = star.select(block, F.struct(place, "star.value", F.array(*[f"star.{c}" for c in ratings]).alias("skills")).alias("one"))
+    packed = materialize(packed.groupBy("block").agg(F.array_sort(F.collect_list("one")).alias("stars")), "star-blocks")
+
+    ties = [F.col("value"), F.col("player"), F.asc_nulls_last("country"), F.asc_nulls_last("club"), *map(F.col, ratings)]
+    numbered = entries.join(star.select(F.col("home").alias("club"), "number"), "club", "left").sortWithinPartitions(*ties)
+    numbered = numbered.select("row", F.coalesce("number", F.lit(-1)).cast("long").alias("own"), "value", F.array(*ratings).alias("skills"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {}
+        for batch in batches:
+            for i, number in enumerate(batch.column("block").to_pylist()):
+                if number not in known:
+                    stars = batch.column("stars")[i].as_py()
+                    known[number] = (np.array([s["place"] for s in stars]) + number * STARS, np.array([s["skills"] for s in stars], float),
+                                     np.array([s["value"] for s in stars], float), np.full((len(stars), count), np.inf))
+                numbers, skills, prices, nearest = known[number]
+                row, own, value, all_skills = (np.frombuffer(batch.column(c)[i].as_py(), kind) for c, kind in (
+                    ("row", np.int64), ("own", np.int64), ("value", float), ("skills", float)))
+                own = np.where((own >= numbers[0]) & (own <= numbers[-1]), own - numbers[0], -1)
+                s, e, far = nearest_cheaper(skills, prices, all_skills.reshape(len(row), -1), value, own, nearest)
+                yield pa.RecordBatch.from_arrays([pa.array(numbers[s]), pa.array(row[e]), pa.array(far)], names=["number", "row", "apart"])
+
+    blocks = numbered.mapInArrow(_blocks, "row binary, own binary, value binary, skills binary")
+    found = blocks.crossJoin(packed).mapInArrow(search, "number long, row long, apart double")
+    near = F.rank().over(Window.partitionBy("number").orderBy("apart"))
+    found = materialize(found.withColumn("near", near).where(F.col("near") <= count).drop("near"), "near-entries")
+    pairs = entries.join(found, "row").join(star, "number")
+    return top_per_group(pairs, ["home"], [F.col("apart"), *ties], count).select(
         F.col("home").alias("club"), F.col("star.player").alias("star"), F.col("star.country").alias("star_country"),
         F.col("star.value").alias("star_value"), "rank", "player", "country", F.col("club").alias("from_club"), "value",
         F.sqrt("apart").alias("distance"))

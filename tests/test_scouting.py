@@ -47,6 +47,22 @@ def test_replacements_of_a_small_and_an_empty_table(spark):
     assert scouting.club_star_replacements(golden.limit(0)).count() == 0
 
 
+def test_only_the_nearest_entries_of_a_block_are_kept():
+    rng = np.random.default_rng(0)
+    stars, prices, best = rng.integers(0, 9, (7, 3)).astype(float), rng.integers(0, 60, 7).astype(float), np.full((7, 2), np.inf)
+    seen = [[] for _ in stars]
+    for _ in range(20):
+        skills, values, own = rng.integers(0, 9, (40, 3)).astype(float), np.sort(rng.integers(0, 60, 40)).astype(float), rng.integers(-1, 7, 40)
+        expected = []
+        for s in range(7):
+            near = sorted((((skills[e] - stars[s]) ** 2).sum(), e) for e in range(40) if values[e] < prices[s] and own[e] != s)[:2]
+            limit = sorted(seen[s])[1] if len(seen[s]) > 1 else np.inf
+            expected += [(s, e, far) for far, e in near if far <= limit]
+            seen[s] += [far for far, _ in near]
+        found = scouting.nearest_cheaper(stars, prices, skills, values, own, best)
+        assert list(zip(*found, strict=True)) == expected
+
+
 def test_styles_are_stable_and_close_to_the_best_fit(spark, data_dir, scratch):
     path = f"{data_dir}/sf0.001/player_stats.parquet"
     styles = scouting.playing_styles(spark.read.parquet(path), Lake(scratch), table="report_test.styles").collect()
