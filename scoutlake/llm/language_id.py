@@ -31,7 +31,16 @@ SAMPLE, SNIPPET = 200, 10
 _LENGTH, _STEPS, _BLOCK = 40, 80, 32
 #: Number signs such as fractions, which regular expressions take for letters.
 _SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not (c.isalpha() or c.isdecimal()))
-_letters = re.compile(rf"[^\W\d_{re.escape(_SIGNS)}]+").findall
+_runs, _between = re.compile(r"[^\W\d_]+").findall, re.compile(f"[{re.escape(_SIGNS)}]+").split
+
+
+def _letters(text: str) -> list[str]:
+    """The runs of letters in a text."""
+    words = _runs(text)
+    if all(map(str.isalpha, words)):
+        return words
+    # Searching for the many signs is slow, so only words that hold one are cut there.
+    return [part for word in words for part in ([word] if word.isalpha() else _between(word)) if part]
 
 
 def features(word: str) -> list[str]:

@@ -66,6 +66,8 @@ def test_dividers_dates_and_repeated_letters_are_no_secrets(spark):
 
 def test_number_signs_are_no_letters():
     assert language_id._letters("\u00bd \u00b2 \u2460 12 a\u00df_x") == ["a\u00df", "x"]
+    text = "\u00bdab\u00b2\u2460c d\u00e9_7e\u00b2 \u00b9 plain words"
+    assert language_id._letters(text) == "".join(c if c.isalpha() else " " for c in text).split()
 
 
 @pytest.mark.parametrize("slack", [0.0, 0.25])
