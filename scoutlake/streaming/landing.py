@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.operators.cleaning import to_text
-from scoutlake.plans.ingest import Lake, report_input
+from scoutlake.plans.ingest import Lake, marked_rows, report_input
 from scoutlake.operators.bounds import bounds
 from scoutlake.plans.scoring import kept_players, score_entities, value_report
 from scoutlake.schema import PLAYER_COLUMNS, SCORED_RATINGS
@@ -63,13 +63,15 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 
 def _write_batch(batch: DataFrame, batch_id: int, lake: Lake) -> None:
-    lines = L.parse_landed(batch.select(*LANDED_COLUMNS)).persist()
+    """Write the batch's rows and quarantined lines, each once. A failed batch is replayed, so its folders need no copy aside."""
+    marked = marked_rows(L.parse_landed(batch.select(*LANDED_COLUMNS)), ("path", "line_number")).persist()
     try:
-        write_snapshot(L.quarantine_rows(lines), f"{lake.path('raw', 'quarantine')}/batch_id={batch_id}")
-        rows = L.loadable(lines).select(*L.raw_player_columns())
-        write_snapshot(rows, f"{lake.path('raw', 'player_stats')}/batch_id={batch_id}")
+        rest = marked.where("NOT loaded").drop("loaded", *PLAYER_COLUMNS)
+        rest.write.mode("overwrite").parquet(f"{lake.path('raw', 'quarantine')}/batch_id={batch_id}")
+        rows = marked.where("loaded").select(*PLAYER_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{lake.path('raw', 'player_stats')}/batch_id={batch_id}")
     finally:
-        lines.unpersist()
+        marked.unpersist()
 
 
 def _kept(raw: DataFrame) -> DataFrame:

@@ -77,3 +77,17 @@ def test_report_survives_batches_without_data(spark, scratch):
     landing.run_ingest(landing.landing_stream(spark, stage, max_files_per_trigger=2), lake, checkpoint, report=True)
     batch = daily_refresh(spark.createDataFrame(listing, LISTING_SCHEMA), Lake(f"{scratch}/batch"))
     _same_report(landing.final_report(spark), batch)
+
+
+def test_a_batch_is_parsed_and_written_once(spark, scratch):
+    listing = odd_listing()
+    lake = Lake(f"{scratch}/lake")
+    context = spark.sparkContext
+    context.setJobGroup("one-batch", "rows and quarantined lines")
+    try:
+        landing._write_batch(spark.createDataFrame(listing, LISTING_SCHEMA), 0, lake)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    rows, _ = brute_force(listing)
+    assert len(context.statusTracker().getJobIdsForGroup("one-batch")) == 2  # one for each table
+    assert landing.raw_zone(spark, lake).count() == sum(rows.values())
