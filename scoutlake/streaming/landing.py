@@ -27,7 +27,7 @@ from scoutlake.operators.bounds import bounds
 from scoutlake.plans.scoring import kept_players, score_entities, value_report
 from scoutlake.schema import PLAYER_COLUMNS, SCORED_RATINGS
 from scoutlake.sources import landed as L
-from scoutlake.sources.lake import qualified_path, write_snapshot
+from scoutlake.sources.lake import qualified_path
 
 REPORT_TABLE = "report.streaming_country_report"
 ENTRY_COLUMNS = ("player", "country", "club", "value", "composite_score", "value_to_performance_ratio")
@@ -129,7 +129,7 @@ def update_report(spark: SparkSession, lake: Lake, batch_id: int, name: str = RE
     else:
         everything = _kept(raw.where(F.col("batch_id") <= batch_id).select(*PLAYER_COLUMNS))
         added = score_entities(everything, bounds_from=edges)
-    write_snapshot(added.select(*ENTRY_COLUMNS), f"{entries}/batch_id={batch_id}")
+    added.select(*ENTRY_COLUMNS).write.mode("overwrite").parquet(f"{entries}/batch_id={batch_id}")  # reads earlier batches only
     current = spark.read.parquet(entries).where(F.col("batch_id") <= batch_id).select(*ENTRY_COLUMNS)
     return lake.publish(value_report(current, ordered=False), name)
 

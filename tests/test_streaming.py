@@ -4,6 +4,7 @@ import os
 
 
 from scoutlake.plans.ingest import Lake, daily_refresh
+from scoutlake.sources import lake as lake_module
 from scoutlake.streaming import landing
 from tests.landing import LISTING_SCHEMA
 from tests.test_landed import brute_force, odd_listing
@@ -91,3 +92,15 @@ def test_a_batch_is_parsed_and_written_once(spark, scratch):
     rows, _ = brute_force(listing)
     assert len(context.statusTracker().getJobIdsForGroup("one-batch")) == 2  # one for each table
     assert landing.raw_zone(spark, lake).count() == sum(rows.values())
+
+
+def test_report_update_copies_nothing_into_place(spark, scratch, monkeypatch):
+    listing = odd_listing()
+    aside, job_dir = [], lake_module.job_dir
+    monkeypatch.setattr(lake_module, "job_dir", lambda *args, **named: aside.append(args) or job_dir(*args, **named))
+    lake = Lake(f"{scratch}/lake")
+    landing._write_batch(spark.createDataFrame(listing, LISTING_SCHEMA), 0, lake)
+    landing.update_report(spark, lake, 0)
+    assert not aside
+    monkeypatch.undo()
+    _same_report(landing.final_report(spark), daily_refresh(spark.createDataFrame(listing, LISTING_SCHEMA), Lake(f"{scratch}/batch")))
