@@ -257,15 +257,24 @@ def test_resampling_prefers_documents_like_the_target(spark):
 
 def test_language_model_slope_and_base_score(spark, data_dir):
     rng = np.random.default_rng(0)
-    flat = language_model.initial(np.full(language_model.UNITS, 1 / language_model.UNITS)).astype(float)
-    x, y, _ = language_model.windows([rng.integers(0, 128, 70), rng.integers(0, 128, 5)], 0)
-    there = y >= 0
-    loss = lambda f: -language_model._forward(language_model._split(f), x)[0][there, y[there]].mean()
-    slope = language_model.gradient(language_model._split(flat), x, y)
-    for i in rng.integers(0, len(flat), 10):
-        step = np.zeros(len(flat))
-        step[i] = 1e-4
-        assert slope[i] == pytest.approx((loss(flat + step) - loss(flat - step)) / 2e-4, rel=0.02, abs=1e-5)
+    lexicon = language_model.Lexicon({bytes([i]): i for i in range(256)})
+    tree = language_model.Tree(rng.integers(0, 50, 257))
+    flat = language_model.initial(tree).astype(float)
+    flat += rng.normal(0, 0.2, flat.shape)
+    x, y, _ = language_model.windows(lexicon.read([[w.encode() for w in words(i, n)] + [b"\n"] for i, n in ((1, 70), (2, 5))]))
+    rows, slopes = language_model.gradient(flat, tree, lexicon, x, y)
+    assert len(set(rows)) == len(rows)
+
+    def chance(flat):
+        p = language_model._split(flat)
+        vectors = np.array([p["embed"][lexicon.ids[a:b]].sum(axis=0) for a, b in zip(lexicon.starts, lexicon.starts[1:])])
+        return language_model._choose(p, tree, language_model._attend(p, vectors[x], x >= 0)[0][y >= 0], lexicon.first[y[y >= 0]])[0].sum()
+
+    for row, column in [*zip(rng.integers(0, len(flat), 30), rng.integers(0, 16, 30)), *((r, 3) for r in rows[::9])]:
+        step = np.zeros(flat.shape)
+        step[row, column] = 1e-4
+        slope = slopes[rows == row, column].sum()
+        assert slope == pytest.approx((chance(flat + step) - chance(flat - step)) / 2e-4, rel=0.02, abs=1e-5)
     found = language_model.scored_documents(spark, str(data_dir / "sf0.001")).toPandas().set_index("doc_id")
     texts = {r["doc_id"]: language_model.tokens(r["text"]) for r in spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")).collect()}
     counts = Counter(w for i, own in texts.items() if not found.held_out[i] for w in own)
@@ -281,16 +290,21 @@ def test_language_model_beats_word_frequencies_on_held_out_documents(spark, data
     assert model > base
 
 
-def test_shares_of_words_in_their_unit_add_up_to_one():
+def test_every_subword_has_its_own_probability():
     counts = np.random.default_rng(3).integers(0, 50, 400)
-    unit, share, _ = language_model.units(counts)
-    assert np.allclose(np.bincount(unit[:400], (counts + 1) * np.exp(share[:400])), 1)
-    assert np.all(unit[400:] == unit[:400] + language_model.UNITS) and not share[400:].any()
+    tree = language_model.Tree(counts)
+    flat, every = language_model.initial(tree), np.arange(400)
+    chances = lambda hidden: np.exp(language_model._choose(language_model._split(flat), tree, np.tile(np.float32(hidden), (400, 1)), every)[0])
+    assert np.allclose(chances(np.ones(16)), (counts + 1) / (counts + 1).sum(), rtol=1e-4)
+    flat += np.random.default_rng(4).normal(0, 0.2, flat.shape).astype(np.float32)
+    one, other = chances(np.ones(16)), chances(-np.ones(16))
+    assert one.sum() == pytest.approx(1, rel=1e-4) and other.sum() == pytest.approx(1, rel=1e-4)
+    assert len(np.unique(np.round(np.log(one / other), 5))) > 390  # what came before tells rare subwords apart, too
 
 
 def test_attention_learns_from_every_training_document(spark, data_dir, monkeypatch):
     given = []
-    monkeypatch.setattr(language_model, "train", lambda sample, ranks, unit, shares: given.append(sample) or language_model.initial(shares))
+    monkeypatch.setattr(language_model, "train", lambda sample, ranks, tree: given.append(sample) or language_model.initial(tree))
     found = language_model.scored_documents(spark, str(data_dir / "sf0.001"))
     used = given[0].where(given[0]["round"].between(0, language_model.ROUNDS - 1))
     assert used.count() == found.where("NOT held_out").count() > 0
