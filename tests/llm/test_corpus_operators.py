@@ -302,6 +302,14 @@ def test_every_subword_has_its_own_probability():
     assert len(np.unique(np.round(np.log(one / other), 5))) > 390  # what came before tells rare subwords apart, too
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", "a " * 40 + "b" * 3000, "é\u00a0ü A"]])
+def test_language_model_scores_odd_texts(spark, scratch, texts):
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = language_model.scored_documents(spark, scratch).orderBy("doc_id").collect()
+    assert [r["n_tokens"] for r in found] == [len((t or "").encode().split()) + 1 for t in texts]
+    assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in found)
+
+
 def test_attention_learns_from_every_training_document(spark, data_dir, monkeypatch):
     given = []
     monkeypatch.setattr(language_model, "train", lambda sample, ranks, tree: given.append(sample) or language_model.initial(tree))
