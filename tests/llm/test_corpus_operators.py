@@ -290,14 +290,24 @@ def test_language_model_beats_word_frequencies_on_held_out_documents(spark, data
     assert model > base
 
 
-def test_every_subword_has_its_own_probability():
+def chances_of_subwords(tree, flat, hidden):
+    p, every = language_model._split(flat), np.arange(len(tree.place))
+    return np.exp(language_model._choose(p, tree, np.full((len(every), 16), hidden, np.float32), every)[0])
+
+
+def test_shares_of_words_in_their_unit_add_up_to_one():
     counts = np.random.default_rng(3).integers(0, 50, 400)
     tree = language_model.Tree(counts)
-    flat, every = language_model.initial(tree), np.arange(400)
-    chances = lambda hidden: np.exp(language_model._choose(language_model._split(flat), tree, np.tile(np.float32(hidden), (400, 1)), every)[0])
-    assert np.allclose(chances(np.ones(16)), (counts + 1) / (counts + 1).sum(), rtol=1e-4)
+    found = chances_of_subwords(tree, language_model.initial(tree), 1)
+    assert np.allclose(found, (counts + 1) / (counts + 1).sum(), rtol=1e-4)
+    assert np.allclose(np.bincount(tree.place, found), np.exp(tree.shares), rtol=1e-4) and np.exp(tree.shares).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_every_subword_has_its_own_probability():
+    tree = language_model.Tree(np.random.default_rng(3).integers(0, 50, 400))
+    flat = language_model.initial(tree)
     flat += np.random.default_rng(4).normal(0, 0.2, flat.shape).astype(np.float32)
-    one, other = chances(np.ones(16)), chances(-np.ones(16))
+    one, other = chances_of_subwords(tree, flat, 1), chances_of_subwords(tree, flat, -1)
     assert one.sum() == pytest.approx(1, rel=1e-4) and other.sum() == pytest.approx(1, rel=1e-4)
     assert len(np.unique(np.round(np.log(one / other), 5))) > 390  # what came before tells rare subwords apart, too
 
